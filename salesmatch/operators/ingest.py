@@ -89,8 +89,19 @@ def _reason(n_fields: Column, need: int, numbers_ok: Column | None = None) -> Co
     return reason
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, behind a generator that filters cannot be pushed through.
+
+    A filter on a computed column (such as ``reason``) is otherwise moved
+    below the projection that computes it, with the expression copied into
+    the filter - once per reference - so each line would be split and its
+    numbers parsed many times over.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _with_fields(landing: DataFrame) -> DataFrame:
-    return landing.withColumn("_f", split_fields("line"))
+    return _materialized(landing.withColumn("_f", split_fields("line")))
 
 
 def parse_countries(landing: DataFrame) -> Parsed:
@@ -105,7 +116,7 @@ def parse_countries(landing: DataFrame) -> Parsed:
         field(F.col("_f"), 2).alias("country_name"),
         _reason(F.size("_f"), MIN_FIELDS[COUNTRY_FEED]).alias("reason"),
     )
-    return Parsed(COUNTRY_FEED, df, ("line_id", "country_code", "country_name"))
+    return Parsed(COUNTRY_FEED, _materialized(df), ("line_id", "country_code", "country_name"))
 
 
 def parse_stores(landing: DataFrame) -> Parsed:
@@ -120,7 +131,7 @@ def parse_stores(landing: DataFrame) -> Parsed:
         field(F.col("_f"), 2).alias("store_name"),
         _reason(F.size("_f"), MIN_FIELDS[STORE_FEED]).alias("reason"),
     )
-    return Parsed(STORE_FEED, df, ("line_id", "store_id", "store_name"))
+    return Parsed(STORE_FEED, _materialized(df), ("line_id", "store_id", "store_name"))
 
 
 def parse_discounts(landing: DataFrame) -> Parsed:
@@ -141,7 +152,7 @@ def parse_discounts(landing: DataFrame) -> Parsed:
         pct.alias("discount_pct"),
         _reason(F.size("_f"), MIN_FIELDS[DISCOUNT_FEED], pct.isNotNull()).alias("reason"),
     )
-    return Parsed(DISCOUNT_FEED, df, ("line_id", "currency_code", "discount_pct"))
+    return Parsed(DISCOUNT_FEED, _materialized(df), ("line_id", "currency_code", "discount_pct"))
 
 
 def parse_customers(landing: DataFrame) -> Parsed:
@@ -161,7 +172,7 @@ def parse_customers(landing: DataFrame) -> Parsed:
         F.lit(None).cast("string").alias("country_name"),
         _reason(F.size(f), MIN_FIELDS[CUSTOMER_FEED]).alias("reason"),
     )
-    return Parsed(CUSTOMER_FEED, df, ("line_id", *CUSTOMER_FIELDS, "country_name"))
+    return Parsed(CUSTOMER_FEED, _materialized(df), ("line_id", *CUSTOMER_FIELDS, "country_name"))
 
 
 def parse_sales(landing: DataFrame) -> Parsed:
@@ -195,7 +206,7 @@ def parse_sales(landing: DataFrame) -> Parsed:
         match_key(field(f, 2), field(f, 1)).alias("match_key"),
         _reason(F.size(f), MIN_FIELDS[SALE_FEED], numbers_ok).alias("reason"),
     )
-    return Parsed(SALE_FEED, df, ("line_id", *SALE_FIELDS, "match_key"))
+    return Parsed(SALE_FEED, _materialized(df), ("line_id", *SALE_FIELDS, "match_key"))
 
 
 PARSERS = {

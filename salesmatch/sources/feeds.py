@@ -30,9 +30,20 @@ DISCOUNT_FEED = "discount_feed"
 FEEDS = (COUNTRY_FEED, CUSTOMER_FEED, SALE_FEED, STORE_FEED, DISCOUNT_FEED)
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landing table stored as Parquet, with its declared schema."""
-    return spark.read.schema(LANDING_SCHEMA).parquet(path)
+def read_landing(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read a landing table stored as Parquet, with its declared schema.
+
+    Parsing lines is CPU work per row. A large table is read as many splits
+    and parsed in parallel as it is. A small table that arrives as fewer
+    splits than ``min_partitions`` (default: the cluster's parallelism) is
+    spread round-robin first, so its parse still uses every core; this
+    shuffle only happens when the input is small.
+    """
+    df = spark.read.schema(LANDING_SCHEMA).parquet(path)
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
