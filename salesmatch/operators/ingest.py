@@ -13,6 +13,7 @@ views named like the landing tables; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,21 +64,52 @@ CUSTOMER_FIELDS = (
 REJECTED_COLUMNS = ("feed", "line_id", "src_file", "line_no", "line", "reason")
 
 
+LANDING_COLUMNS = ("line_id", "src_file", "line_no", "line", "loaded_at")
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, behind a generator that filters cannot be pushed through.
+
+    A filter on a computed column (such as ``reason``) is otherwise moved
+    below the projection that computes it, with the expression copied into
+    the filter once per reference, so each line would be split and its
+    numbers parsed many times over.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 @dataclass(frozen=True)
 class Parsed:
-    """A feed split into accepted typed rows and rejected landing rows."""
+    """A feed's landing rows, classified into accepted typed rows and rejected lines.
+
+    ``typed`` maps the array of a line's fields to the typed columns and the
+    ``reason`` column. Each output keeps only the landing columns it needs,
+    so the scan reads no more than that.
+    """
 
     feed: str
-    classified: DataFrame
+    landing: DataFrame
+    typed: Callable[[Column], list[Column]]
     columns: tuple[str, ...]
 
+    def classify(self, keep: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
+        """Landing columns ``keep`` with the typed columns and ``reason``."""
+        fields = self.landing.select(*keep, split_fields("line").alias("_f"))
+        return _materialized(fields.select(*keep, *self.typed(F.col("_f"))))
+
+    @property
+    def classified(self) -> DataFrame:
+        return self.classify()
+
     @property
     def accepted(self) -> DataFrame:
-        return self.classified.where(F.col("reason").isNull()).select(*self.columns)
+        rows = self.classify(("line_id",))
+        return rows.where(F.col("reason").isNull()).select(*self.columns)
 
     @property
     def rejected(self) -> DataFrame:
-        return self.classified.where(F.col("reason").isNotNull()).select(
+        rows = self.classify(("line_id", "src_file", "line_no", "line"))
+        return rows.where(F.col("reason").isNotNull()).select(
             F.lit(self.feed).alias("feed"), "line_id", "src_file", "line_no", "line", "reason"
         )
 
@@ -89,49 +121,36 @@ def _reason(n_fields: Column, need: int, numbers_ok: Column | None = None) -> Co
     return reason
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` unchanged, behind a generator that filters cannot be pushed through.
-
-    A filter on a computed column (such as ``reason``) is otherwise moved
-    below the projection that computes it, with the expression copied into
-    the filter - once per reference - so each line would be split and its
-    numbers parsed many times over.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
+def _pair(first: str, second: str, feed: str) -> Callable[[Column], list[Column]]:
+    def typed(f: Column) -> list[Column]:
+        return [
+            field(f, 1).alias(first),
+            field(f, 2).alias(second),
+            _reason(F.size(f), MIN_FIELDS[feed]).alias("reason"),
+        ]
 
-def _with_fields(landing: DataFrame) -> DataFrame:
-    return _materialized(landing.withColumn("_f", split_fields("line")))
+    return typed
 
 
 def parse_countries(landing: DataFrame) -> Parsed:
     """Country lines to ``country_code, country_name``; short lines rejected."""
-    df = _with_fields(landing).select(
-        "line_id",
-        "src_file",
-        "line_no",
-        "line",
-        "loaded_at",
-        field(F.col("_f"), 1).alias("country_code"),
-        field(F.col("_f"), 2).alias("country_name"),
-        _reason(F.size("_f"), MIN_FIELDS[COUNTRY_FEED]).alias("reason"),
-    )
-    return Parsed(COUNTRY_FEED, _materialized(df), ("line_id", "country_code", "country_name"))
+    typed = _pair("country_code", "country_name", COUNTRY_FEED)
+    return Parsed(COUNTRY_FEED, landing, typed, ("line_id", "country_code", "country_name"))
 
 
 def parse_stores(landing: DataFrame) -> Parsed:
     """Store lines to ``store_id, store_name``; short lines rejected."""
-    df = _with_fields(landing).select(
-        "line_id",
-        "src_file",
-        "line_no",
-        "line",
-        "loaded_at",
-        field(F.col("_f"), 1).alias("store_id"),
-        field(F.col("_f"), 2).alias("store_name"),
-        _reason(F.size("_f"), MIN_FIELDS[STORE_FEED]).alias("reason"),
-    )
-    return Parsed(STORE_FEED, _materialized(df), ("line_id", "store_id", "store_name"))
+    typed = _pair("store_id", "store_name", STORE_FEED)
+    return Parsed(STORE_FEED, landing, typed, ("line_id", "store_id", "store_name"))
+
+
+def _discount_columns(f: Column) -> list[Column]:
+    pct = to_double(field(f, 2))
+    return [
+        field(f, 1).alias("currency_code"),
+        pct.alias("discount_pct"),
+        _reason(F.size(f), MIN_FIELDS[DISCOUNT_FEED], pct.isNotNull()).alias("reason"),
+    ]
 
 
 def parse_discounts(landing: DataFrame) -> Parsed:
@@ -140,19 +159,17 @@ def parse_discounts(landing: DataFrame) -> Parsed:
     Lines with fewer than two fields, and lines whose percentage is not a
     finite decimal number, are rejected.
     """
-    base = _with_fields(landing)
-    pct = to_double(field(F.col("_f"), 2))
-    df = base.select(
-        "line_id",
-        "src_file",
-        "line_no",
-        "line",
-        "loaded_at",
-        field(F.col("_f"), 1).alias("currency_code"),
-        pct.alias("discount_pct"),
-        _reason(F.size("_f"), MIN_FIELDS[DISCOUNT_FEED], pct.isNotNull()).alias("reason"),
+    return Parsed(
+        DISCOUNT_FEED, landing, _discount_columns, ("line_id", "currency_code", "discount_pct")
     )
-    return Parsed(DISCOUNT_FEED, _materialized(df), ("line_id", "currency_code", "discount_pct"))
+
+
+def _customer_columns(f: Column) -> list[Column]:
+    return [
+        *[field(f, i + 1).alias(name) for i, name in enumerate(CUSTOMER_FIELDS)],
+        F.lit(None).cast("string").alias("country_name"),
+        _reason(F.size(f), MIN_FIELDS[CUSTOMER_FEED]).alias("reason"),
+    ]
 
 
 def parse_customers(landing: DataFrame) -> Parsed:
@@ -161,41 +178,19 @@ def parse_customers(landing: DataFrame) -> Parsed:
     Lines with fewer than six fields are rejected. The phone keeps its spaces
     and dashes; a header-like line with six fields is an ordinary customer.
     """
-    f = F.col("_f")
-    df = _with_fields(landing).select(
-        "line_id",
-        "src_file",
-        "line_no",
-        "line",
-        "loaded_at",
-        *[field(f, i + 1).alias(name) for i, name in enumerate(CUSTOMER_FIELDS)],
-        F.lit(None).cast("string").alias("country_name"),
-        _reason(F.size(f), MIN_FIELDS[CUSTOMER_FEED]).alias("reason"),
+    return Parsed(
+        CUSTOMER_FEED, landing, _customer_columns, ("line_id", *CUSTOMER_FIELDS, "country_name")
     )
-    return Parsed(CUSTOMER_FEED, _materialized(df), ("line_id", *CUSTOMER_FIELDS, "country_name"))
 
 
-def parse_sales(landing: DataFrame) -> Parsed:
-    """Sale lines to typed sales with their ``match_key``.
-
-    A line is accepted when it has nine fields or more and its quantity,
-    price and discount are valid; the phone loses its U+0020 spaces, and the
-    key is ``normalized_phone;last_customer_name``.
-    """
-    f = F.col("_f")
+def _sale_columns(f: Column) -> list[Column]:
     quantity = to_int(field(f, 6))
     price = to_money(field(f, 7))
     discount = to_money(field(f, 8))
     numbers_ok = quantity.isNotNull() & price.isNotNull() & discount.isNotNull()
-    phone = remove_spaces(field(f, 2))
-    df = _with_fields(landing).select(
-        "line_id",
-        "src_file",
-        "line_no",
-        "line",
-        "loaded_at",
+    return [
         field(f, 1).alias("last_customer_name"),
-        phone.alias("normalized_phone"),
+        remove_spaces(field(f, 2)).alias("normalized_phone"),
         field(f, 3).alias("store_id"),
         field(f, 4).alias("product_code"),
         field(f, 5).alias("tx_id"),
@@ -205,8 +200,17 @@ def parse_sales(landing: DataFrame) -> Parsed:
         field(f, 9).alias("currency_code"),
         match_key(field(f, 2), field(f, 1)).alias("match_key"),
         _reason(F.size(f), MIN_FIELDS[SALE_FEED], numbers_ok).alias("reason"),
-    )
-    return Parsed(SALE_FEED, _materialized(df), ("line_id", *SALE_FIELDS, "match_key"))
+    ]
+
+
+def parse_sales(landing: DataFrame) -> Parsed:
+    """Sale lines to typed sales with their ``match_key``.
+
+    A line is accepted when it has nine fields or more and its quantity,
+    price and discount are valid; the phone loses its U+0020 spaces, and the
+    key is ``normalized_phone;last_customer_name``.
+    """
+    return Parsed(SALE_FEED, landing, _sale_columns, ("line_id", *SALE_FIELDS, "match_key"))
 
 
 PARSERS = {
@@ -235,7 +239,7 @@ def feed_reconciliation(parsed: list[Parsed]) -> DataFrame:
     """
     rows = None
     for p in parsed:
-        part = p.classified.select(
+        part = p.classify(("src_file", "loaded_at")).select(
             F.lit(p.feed).alias("feed"), "src_file", "reason", "loaded_at"
         )
         rows = part if rows is None else rows.unionByName(part)

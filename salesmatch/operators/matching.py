@@ -26,6 +26,8 @@ from salesmatch.operators.ingest import (
     SALE_FIELDS,
     SQL_COUNTRIES,
     SQL_CUSTOMERS,
+    SQL_DECIMAL_TEXT,
+    SQL_FIELDS,
     SQL_SALES,
 )
 from salesmatch.operators.joins import broadcast_if_small
@@ -288,3 +290,23 @@ FROM routed GROUP BY match_key HAVING count(DISTINCT region) >= 2"""
 REGION_COUNTRY_COUNTS_SQL = f"""WITH {SQL_ROUTED}
 SELECT region, country_code, max(country_name) AS country_name, count(*) AS customers
 FROM routed GROUP BY region, country_code"""
+
+DUPLICATE_KEYS_SQL = f"""WITH {SQL_ROUTED},
+stores AS (
+  SELECT f[1] AS store_id FROM (SELECT {SQL_FIELDS} AS f FROM store_feed) WHERE len(f) >= 2
+),
+discount_codes AS (
+  SELECT f[1] AS currency_code FROM (SELECT {SQL_FIELDS} AS f FROM discount_feed)
+  WHERE len(f) >= 2 AND regexp_full_match(f[2], {SQL_DECIMAL_TEXT})
+    AND isfinite(try_cast(f[2] AS DOUBLE))
+)
+SELECT 'country_code' AS kind, CAST(NULL AS VARCHAR) AS scope, country_code AS key, count(*) AS n
+FROM countries GROUP BY country_code HAVING count(*) > 1
+UNION ALL
+SELECT 'store_id', NULL, store_id, count(*) FROM stores GROUP BY store_id HAVING count(*) > 1
+UNION ALL
+SELECT 'currency_code', NULL, currency_code, count(*) FROM discount_codes
+GROUP BY currency_code HAVING count(*) > 1
+UNION ALL
+SELECT 'match_key', region, match_key, count(*) FROM routed
+GROUP BY region, match_key HAVING count(*) > 1"""

@@ -101,8 +101,17 @@ class Feeds:
         )
 
     def duplicate_keys(self) -> DataFrame:
+        """Repeated lookup codes, and match keys repeated within a region.
+
+        Regions depend only on the country code, so customers are routed
+        without the country join here; a repeated country code cannot
+        multiply customers and show up twice.
+        """
+        unenriched = matching.route_customers(
+            self.customers.accepted, self.regions, self.other_region
+        )
         return quality.duplicate_keys(
-            self.countries.accepted, self.stores.accepted, self.discounts.accepted, self.routed
+            self.countries.accepted, self.stores.accepted, self.discounts.accepted, unenriched
         )
 
     def check_report_keys(self) -> None:

@@ -209,12 +209,7 @@ def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def regional_sales_report(spark: SparkSession, folder: str, region: str = "EU") -> DataFrame:
     f = Feeds.in_folder(spark, folder, validate=False)
     quality.require_empty(
-        quality.duplicate_keys(
-            f.countries.accepted,
-            f.stores.accepted,
-            f.discounts.accepted,
-            f.routed.where(F.col("region") == region),
-        ),
+        f.duplicate_keys().where(F.col("scope").isNull() | (F.col("scope") == region)),
         "keys that must be unique repeat",
     )
     return report.regional_sales_report(f.routed, f.priced, region)
