@@ -50,12 +50,30 @@ def _significant_digits(text: Column) -> Column:
     return F.length(F.regexp_replace(mantissa, r"\A0+|0+\z", ""))
 
 
+# Characters a decimal number may contain; the decimal cast alone would also
+# accept non-ASCII digits.
+NON_DECIMAL_CHARS = r"[^0-9.eE+-]"
+
+
 def to_money(text: Column) -> Column:
-    """The amount in ``text`` as ``decimal(38,18)``, or null when malformed."""
-    value = to_double(text)
-    fits = F.abs(value) < F.lit(MONEY_LIMIT)
-    exact = F.when(_significant_digits(text) <= EXACT_DIGITS, text.try_cast(MONEY_TYPE))
-    return F.when(fits, F.coalesce(exact, value.try_cast(MONEY_TYPE)))
+    """The amount in ``text`` as ``decimal(38,18)``, or null when malformed.
+
+    The decimal cast accepts exactly the decimal-number grammar (sign,
+    digits, point, exponent) and fails beyond 1e20, so for the usual short
+    amounts it is the whole check. Text with more than 15 significant digits
+    goes through the double, whose shortest form is kept.
+    """
+    exact = F.when(~text.rlike(NON_DECIMAL_CHARS), text.try_cast(MONEY_TYPE))
+    # The grammar is already checked, so the double cast sees a decimal number;
+    # the decimal cast of the double fails beyond 1e20 in magnitude.
+    via_double = text.try_cast("double").try_cast(MONEY_TYPE)
+    # Short text is decided first and alone: evaluating the long-text branch
+    # for every row would triple the cost of the common case.
+    long_text = F.when(
+        exact.isNotNull(),
+        F.when(_significant_digits(text) <= EXACT_DIGITS, exact).otherwise(via_double),
+    )
+    return F.when(F.length(text) <= EXACT_DIGITS, exact).otherwise(long_text)
 
 
 def is_valid_money(text: Column) -> Column:

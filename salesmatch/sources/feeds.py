@@ -36,13 +36,14 @@ def read_landing(spark: SparkSession, path: str, min_partitions: int | None = No
     Parsing lines is CPU work per row. A large table is read as many splits
     and parsed in parallel as it is. A small table that arrives as fewer
     splits than ``min_partitions`` (default: the cluster's parallelism) is
-    spread round-robin first, so its parse still uses every core; this
-    shuffle only happens when the input is small.
+    spread by a hash of ``line_id`` first, so its parse still uses every
+    core; this shuffle only happens when the input is small, and hashing the
+    unique id keeps it even and repeatable.
     """
     df = spark.read.schema(LANDING_SCHEMA).parquet(path)
     want = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
+        df = df.repartition(want, "line_id")
     return df
 
 
