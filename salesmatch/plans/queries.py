@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesmatch.operators import discounts, ingest, lookups, matching, quality, report, windows
+from salesmatch.operators import (
+    deliveries,
+    discounts,
+    ingest,
+    lookups,
+    matching,
+    quality,
+    report,
+    windows,
+)
 from salesmatch.plans.feeds import Feeds, checked_feeds
 from salesmatch.plans.report_job import folder_sources, read_report, run_sales_report_job
 from salesmatch.plans.window_job import run_windowed_count_job
@@ -303,3 +312,14 @@ def sales_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
         f"{base}/checkpoint",
     )
     return read_appended(spark, f"{base}/sales")
+
+
+# -- delivery audits --------------------------------------------------------------
+
+
+def repeated_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.repeated_lines(read_landing(spark, _table(folder, SALE_FEED)))
+
+
+def late_sale_files(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.late_files(read_landing(spark, _table(folder, SALE_FEED)))
