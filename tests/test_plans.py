@@ -54,3 +54,43 @@ def test_flat_discounts_aggregate_before_the_shuffle(feeds):
 def test_reconciliation_counts_before_the_shuffle(feeds):
     plan = plan_of(ingest.feed_reconciliation(feeds.parsed))
     assert "partial_count" in plan
+
+
+SKEW_CONF = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_sale_keys_are_split_at_run_time(spark, data_dir):
+    """Walk-in sales share one key; the semi join's partition for it is split.
+
+    Thresholds are lowered so that the small table counts as skewed; the
+    result must not change.
+    """
+    feeds = Feeds.in_folder(spark, os.path.join(data_dir, "sf0.01"), validate=False)
+    from salesmatch.operators import matching
+
+    def attached(df):
+        return sorted((r.line_id, r.n_sales, tuple(s.tx_id for s in r.sales)) for r in df.collect())
+
+    plain = attached(matching.attach_sales(feeds.routed, feeds.sales.accepted))
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        df = matching.attach_sales(feeds.routed, feeds.sales.accepted)
+        split = attached(df)
+        plan = plan_of(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert split == plain
