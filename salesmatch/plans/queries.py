@@ -59,7 +59,7 @@ def run_ingest_job(spark: SparkSession, feed: str, source: str, output: str) ->
     the ``customer.parsed`` counter), observed while writing.
     """
     parsed = ingest.PARSERS[feed](read_landing(spark, source))
-    seen = Observation(f"{feed}.accepted")
+    seen = Observation("customer.parsed" if feed == CUSTOMER_FEED else f"{feed}.accepted")
     accepted = parsed.accepted.observe(seen, F.count(F.lit(1)).alias("n"))
     typed_path, rejected_path = f"{output}/typed", f"{output}/rejected_lines"
     write_table(accepted, typed_path)

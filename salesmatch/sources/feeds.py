@@ -50,25 +50,38 @@ def read_landing(spark: SparkSession, path: str, min_partitions: int | None = No
 def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """Land delimited text files as a landing table.
 
-    Each text line becomes a row. ``line_no`` is the position of the line in
-    its file, found with a window per file, so this reader is meant for
-    delivered feed files of ordinary size. ``line_id`` is derived from the
-    file and line number, so it is stable across runs. ``loaded_at`` is the
-    file's modification time.
+    Each text line becomes a row; ``loaded_at`` is the file's modification
+    time and ``line_id`` a hash of the file and line number, so it is stable
+    across runs. Large files are read as many splits; a line's number is its
+    position within its split plus the lines of the file's earlier splits.
+    Only one row per split is aggregated and ordered, never a whole file;
+    that table of splits is broadcast when its size check allows.
     """
     from pyspark.sql import Window
 
-    raw = (
-        spark.read.text(path)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("src_file"),
-            F.col("_metadata.file_modification_time").alias("loaded_at"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
+    from salesmatch.operators.joins import broadcast_if_small
+
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.monotonically_increasing_id().alias("pos"),
+    )
+    splits = raw.groupBy("src_file", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
+    )
+    earlier = Window.partitionBy("src_file").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = splits.select(
+        "src_file",
+        "block",
+        "first_pos",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
     )
-    numbered = raw.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("src_file").orderBy("_pos")).cast("int")
+    numbered = raw.join(broadcast_if_small(offsets), ["src_file", "block"]).withColumn(
+        "line_no", (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("int")
     )
     return numbered.select(
         F.xxhash64("src_file", "line_no").alias("line_id"),
