@@ -61,7 +61,6 @@ CUSTOMER_FIELDS = (
     "line_address",
     "phone_no",
 )
-REJECTED_COLUMNS = ("feed", "line_id", "src_file", "line_no", "line", "reason")
 
 
 LANDING_COLUMNS = ("line_id", "src_file", "line_no", "line", "loaded_at")

@@ -116,16 +116,6 @@ def split_by_region(routed: DataFrame, names: Sequence[str]) -> dict[str, DataFr
     return {name: routed.where(F.col("region") == name) for name in names}
 
 
-def require_unique_region_keys(routed: DataFrame) -> None:
-    """Raise when two routed customers of one region share a match key."""
-    from salesmatch.operators.quality import repeated_keys
-
-    require_empty(
-        repeated_keys(routed, "match_key", "match_key", scope="region"),
-        "match key repeated within a region",
-    )
-
-
 def matched_sales(sales: DataFrame, routed: DataFrame) -> DataFrame:
     """Sales whose key is held by at least one routed customer.
 

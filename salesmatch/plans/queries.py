@@ -33,7 +33,7 @@ from salesmatch.sources.feeds import (
     STORE_FEED,
 )
 from salesmatch.sources.feeds import read_landing
-from salesmatch.sources.sinks import write_table
+from salesmatch.sources.sinks import read_table, write_table
 from salesmatch.sources.ticks import read_ticks
 from salesmatch.streaming.sales import read_appended, run_sales_ingest_stream
 from salesmatch.streaming.ticks import run_windowed_complete_stream, run_windowed_stream
@@ -279,7 +279,7 @@ def late_ticks(
 def windowed_count_job(spark: SparkSession, folder: str, length: str = "1 second") -> DataFrame:
     target = f"{work_dir(spark, 'windowed_count_job')}/counts"
     run_windowed_count_job(spark, _table(folder, TICKS), target, length)
-    return spark.read.parquet(target)
+    return read_table(spark, target)
 
 
 def _stream_windows(spark: SparkSession, folder: str, name: str, agg: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from salesmatch.sources.feeds import LANDING_SCHEMA, lines_from_text, read_landing
 from salesmatch.sources.sinks import write_table
-from salesmatch.sources.ticks import TICK_SCHEMA, read_ticks, sequence_source
+from salesmatch.sources.ticks import TICK_SCHEMA, read_ticks, sequence_source, sequence_stream
 
 __all__ = [
     "LANDING_SCHEMA",
@@ -12,4 +12,5 @@ __all__ = [
     "TICK_SCHEMA",
     "read_ticks",
     "sequence_source",
+    "sequence_stream",
 ]

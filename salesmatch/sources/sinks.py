@@ -32,8 +32,8 @@ def write_table(
         writer.saveAsTable(target)
 
 
-def read_table(df_reader, target: str) -> DataFrame:
+def read_table(spark, target: str) -> DataFrame:
     """Read back a target written by :func:`write_table`."""
     if _is_path(target):
-        return df_reader.parquet(target)
-    return df_reader.table(target)
+        return spark.read.parquet(target)
+    return spark.read.table(target)

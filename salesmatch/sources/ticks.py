@@ -52,3 +52,37 @@ def sequence_source(
         ts.alias("ts"),
         ts.alias("arrived_at"),
     )
+
+
+def sequence_stream(
+    spark: SparkSession,
+    start: int = 0,
+    end: int = 1000,
+    rate: int = 4,
+    duration_s: float = 20.0,
+    origin: dt.datetime = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """The rows of :func:`sequence_source` as a stream, ``rate`` rows per micro-batch.
+
+    Built on the ``rate-micro-batch`` source. Event times come from each
+    row's value, as in the batch form, so they do not depend on when batches
+    run. The stream keeps running after the last row; the caller stops it.
+    """
+    n = max(0, min(end - start, int(rate * duration_s)))
+    origin_us = int(origin.timestamp() * 1_000_000)
+    raw = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", str(rate))
+        .option("advanceMillisPerBatch", "1000")
+        .option("startTimestamp", str(origin_us // 1000))
+        .load()
+    )
+    ts = F.timestamp_micros(
+        (F.lit(origin_us) + F.col("value") * F.lit(1_000_000.0 / rate)).cast("long")
+    )
+    return raw.where(F.col("value") < F.lit(n)).select(
+        (F.col("value") + F.lit(start)).alias("tick_id"),
+        (F.col("value") + F.lit(start)).alias("value"),
+        ts.alias("ts"),
+        ts.alias("arrived_at"),
+    )

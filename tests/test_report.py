@@ -118,3 +118,11 @@ def test_report_job_writes_all_outputs(spark, scratch, edge_feeds):
     # A second run replaces the first rather than adding to it.
     run_sales_report_job(spark, folder_sources(f"{scratch}/in"), out)
     assert read_report(spark, run.table("report")).count() == 6
+
+
+def test_split_by_region_partitions_routed_customers(edge_feeds):
+    f = edge_feeds
+    parts = matching.split_by_region(f.routed, f.region_names)
+    sizes = {name: df.count() for name, df in parts.items()}
+    assert sizes == {"EU": 2, "US": 2, "UNDEF": 2}
+    assert sum(sizes.values()) == f.routed.count()

@@ -91,3 +91,29 @@ def test_sales_ingest_stream_processes_each_line_once(spark, scratch):
     assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, batch.accepted.collect()))
     assert sorted(r.line_id for r in rejected.collect()) == [3, 10]
     assert typed.count() == 3
+
+
+def test_sequence_stream_has_the_batch_timestamps(spark):
+    import time
+
+    from salesmatch.sources.ticks import sequence_source, sequence_stream
+
+    query = (
+        sequence_stream(spark, rate=4, duration_s=3)
+        .writeStream.format("memory")
+        .queryName("sequence_ticks")
+        .trigger(processingTime="50 milliseconds")
+        .start()
+    )
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            progress = query.lastProgress
+            if progress and progress["batchId"] >= 4:
+                break
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    got = {(r.tick_id, r.ts) for r in spark.sql("SELECT * FROM sequence_ticks").collect()}
+    want = {(r.tick_id, r.ts) for r in sequence_source(spark, rate=4, duration_s=3).collect()}
+    assert got == want and len(got) == 12
