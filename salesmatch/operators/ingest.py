@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from salesmatch.functions.fields import field, split_fields
 from salesmatch.functions.numbers import MONEY_TYPE, to_double, to_int, to_money
 from salesmatch.functions.text import match_key, remove_spaces
+from salesmatch.operators.fences import fence
 from salesmatch.sources.feeds import (
     COUNTRY_FEED,
     CUSTOMER_FEED,
@@ -66,17 +67,6 @@ CUSTOMER_FIELDS = (
 LANDING_COLUMNS = ("line_id", "src_file", "line_no", "line", "loaded_at")
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` unchanged, behind a generator that filters cannot be pushed through.
-
-    A filter on a computed column (such as ``reason``) is otherwise moved
-    below the projection that computes it, with the expression copied into
-    the filter once per reference, so each line would be split and its
-    numbers parsed many times over.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 @dataclass(frozen=True)
 class Parsed:
     """A feed's landing rows, classified into accepted typed rows and rejected lines.
@@ -94,7 +84,7 @@ class Parsed:
     def classify(self, keep: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
         """Landing columns ``keep`` with the typed columns and ``reason``."""
         fields = self.landing.select(*keep, split_fields("line").alias("_f"))
-        return _materialized(fields.select(*keep, *self.typed(F.col("_f"))))
+        return fence(fields.select(*keep, *self.typed(F.col("_f"))))
 
     @property
     def classified(self) -> DataFrame:
