@@ -3,9 +3,9 @@
 Both work on landing rows. Repeated lines are grouped by a hash of their text
 and length, so the shuffle carries small fixed-size rows rather than the
 lines themselves (sale lines carry notes of thousands of characters); only
-the repeated groups fetch their text back. Late files are found per file,
-after the lines of each file have been counted, so the window over files is
-small whatever the number of lines.
+the repeated groups fetch their text back, by a broadcast join. Late files
+are found per file, after the lines of each file have been counted, so the
+window over files is small whatever the number of lines.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmatch.operators.joins import broadcast_if_small
+from salesmatch.session import ensure_checkpoint_dir
 
 # Business day in a delivered file's name, e.g. ``pos/sales_20261012_030007.csv``.
 BUSINESS_DAY_IN_NAME = r"_(\d{8})_\d{6}\.[^/]*$"
@@ -49,9 +50,13 @@ def repeated_lines(landing: DataFrame) -> DataFrame:
         )
         .where(F.col("deliveries") > 1)
     )
-    firsts = broadcast_if_small(groups.select(F.col("first_line_id").alias("line_id")))
-    text = landing.select("line_id", "line").join(firsts, "line_id", "left_semi")
-    out = groups.join(text, groups["first_line_id"] == text["line_id"], "inner")
+    # The repeated groups are small next to the lines: written once to the
+    # shared checkpoint folder, they are counted, broadcast and joined without
+    # being recomputed, and the lines are read a second time only for text.
+    ensure_checkpoint_dir(landing.sparkSession)
+    repeated = broadcast_if_small(groups.checkpoint())
+    text = landing.select("line_id", "line")
+    out = text.join(repeated, text["line_id"] == repeated["first_line_id"], "inner")
     return out.select(
         "line",
         F.col("deliveries").cast("long"),

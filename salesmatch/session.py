@@ -44,3 +44,13 @@ def work_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of ``name`` under :func:`work_root`."""
     return f"{work_root(spark)}/salesmatch/{name}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint`` writes to, set from :func:`work_root` when unset."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_root(spark)}/salesmatch/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
