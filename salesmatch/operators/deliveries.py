@@ -92,7 +92,7 @@ def late_files(landing: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results in SQL (DuckDB dialect), for tests.
 
 REPEATED_SALE_LINES_SQL = """
 SELECT line, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT src_file) AS BIGINT) AS files,

@@ -7,7 +7,7 @@ is malformed. Accepted rows become typed records keyed by ``line_id``; the
 others form the rejected-lines table. Both are column expressions over the
 scan, so ingestion is a single narrow stage with no shuffle.
 
-The reference SQL constants state the same results in DuckDB's dialect over
+The SQL constants at the end state the same results in DuckDB's dialect over
 views named like the landing tables; the tests compare the two.
 """
 
@@ -258,7 +258,7 @@ def strict_feed_check(customers: Parsed, sales: Parsed, discounts: Parsed) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named like the landing tables.
+# The same results in SQL (DuckDB dialect), for tests over views named like the landing tables.
 
 SQL_FIELDS = (
     r"string_split_regex(regexp_replace(line, '[ \t\n\x0B\f\r]*,[ \t\n\x0B\f\r,]*\z', ''),"

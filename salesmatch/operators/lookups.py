@@ -115,7 +115,7 @@ def store_chains(stores: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results in SQL (DuckDB dialect), for tests.
 
 SQL_PRICED = f"""
 {SQL_SALES},

@@ -203,7 +203,7 @@ __all__ = [
 ]
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results in SQL (DuckDB dialect), for tests.
 
 # The white space of a blank country code (Java's definition, see ``is_blank``).
 SQL_BLANK = (

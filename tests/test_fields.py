@@ -14,7 +14,7 @@ from salesmatch.functions.fields import split_fields
 SEP = re.compile(r"[ \t\n\x0b\f\r]*,[ \t\n\x0b\f\r]*")
 
 
-def reference_split(line: str) -> list[str]:
+def brute_force_split(line: str) -> list[str]:
     """Brute-force statement of the format: split, then drop trailing empty fields."""
     if not SEP.search(line):
         return [line]
@@ -61,10 +61,10 @@ def test_only_commas_is_too_short(spark):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet='ab", \t', max_size=12), min_size=1, max_size=15))
-def test_split_matches_reference(spark, lines):
+def test_split_matches_brute_force(spark, lines):
     got = _split_all(spark, lines)
     for line, fields in zip(lines, got):
-        want = reference_split(line)
+        want = brute_force_split(line)
         if want:
             assert fields == want, line
         else:
