@@ -116,7 +116,7 @@ def late_ticks(ticks: DataFrame, length: str = "1 second", lateness: str = "0 se
 
 
 # ---------------------------------------------------------------------------
-# The same results in SQL (DuckDB dialect), for tests for the default one-second windows.
+# The same results in SQL (DuckDB dialect), for tests, with one-second windows.
 
 SQL_SECOND = "time_bucket(INTERVAL 1 second, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')"
 
