@@ -73,34 +73,42 @@ def _ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales with their match key, written beside the rejected lines."""
     return _ingest(spark, folder, SALE_FEED)
 
 
 def ingest_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed customers, written beside the rejected lines; counts customer.parsed."""
     return _ingest(spark, folder, CUSTOMER_FEED)
 
 
 def ingest_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Country code and name pairs, written with the rejected short lines."""
     return _ingest(spark, folder, COUNTRY_FEED)
 
 
 def ingest_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Store id and name pairs, written with the rejected short lines."""
     return _ingest(spark, folder, STORE_FEED)
 
 
 def ingest_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Currency and percentage pairs, written with the rejected short or malformed lines."""
     return _ingest(spark, folder, DISCOUNT_FEED)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landing row of the five feeds that its parser refused, with feed and reason."""
     return ingest.rejected_lines(Feeds.in_folder(spark, folder).parsed)
 
 
 def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and delivered file: lines read, accepted and rejected by reason."""
     return ingest.feed_reconciliation(Feeds.in_folder(spark, folder).parsed)
 
 
 def strict_feed_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that would make a run with the strict original parsing fail."""
     f = Feeds.in_folder(spark, folder)
     return ingest.strict_feed_check(f.customers, f.sales, f.discounts)
 
@@ -109,49 +117,60 @@ def strict_feed_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each parsed customer's match key."""
     return matching.key_customers(Feeds.in_folder(spark, folder).customers.accepted)
 
 
 def enrich_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed customers with the name of the country with their exact code (null when unknown)."""
     return Feeds.in_folder(spark, folder).enriched
 
 
 def missing_country_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-blank customer country codes that no country line defines, with customer counts."""
     f = Feeds.in_folder(spark, folder)
     return matching.missing_country_codes(f.customers.accepted, f.countries.accepted)
 
 
 def blank_country_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers dropped before routing for a missing or blank country code."""
     return matching.blank_country_customers(Feeds.in_folder(spark, folder).customers.accepted)
 
 
 def assign_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The region of every enriched customer with a non-blank country code."""
     return matching.assign_region(Feeds.in_folder(spark, folder).routed)
 
 
 def region_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed customers per region and exact country code."""
     return matching.region_country_counts(Feeds.in_folder(spark, folder).routed)
 
 
 def shared_match_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Match keys held by routed customers of two or more regions."""
     return matching.shared_match_keys(Feeds.in_folder(spark, folder).routed)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup codes and region match keys that repeat; the report refuses to run on any."""
     return Feeds.in_folder(spark, folder, validate=False).duplicate_keys()
 
 
 def attach_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per routed customer, the sorted array of all sales with its key."""
     f = checked_feeds(spark, folder)
     return matching.attach_sales(f.routed, f.sales.accepted)
 
 
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose key no routed customer holds."""
     f = Feeds.in_folder(spark, folder)
     return matching.orphan_sales(f.sales.accepted, f.routed)
 
 
 def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed customers whose key no sale carries."""
     f = Feeds.in_folder(spark, folder)
     return matching.customers_without_sales(f.routed, f.sales.accepted)
 
@@ -160,43 +179,52 @@ def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale's store name by exact store id (null when unknown)."""
     return lookups.lookup_stores(Feeds.in_folder(spark, folder).priced)
 
 
 def lookup_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale's currency discount percentage (null when unknown)."""
     return lookups.lookup_discounts(Feeds.in_folder(spark, folder).priced)
 
 
 def store_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Store names shared by two or more store ids."""
     return lookups.store_chains(Feeds.in_folder(spark, folder).stores.accepted)
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Attached sales whose store or currency is unknown, per customer and sale."""
     f = checked_feeds(spark, folder)
     return lookups.integrity_violations(f.priced, f.routed)
 
 
 def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with its lookups, priced flag and number of routed customers holding its key."""
     f = checked_feeds(spark, folder)
     return lookups.enriched_sales(f.priced, f.routed)
 
 
 def max_discount_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Per routed customer, the map from store name to its highest currency discount."""
     f = checked_feeds(spark, folder)
     return discounts.max_discount_by_store(f.routed, f.priced)
 
 
 def max_discount_by_store_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """The discount map as one row per routed customer and store name."""
     f = checked_feeds(spark, folder)
     return discounts.max_discount_by_store_flat(f.routed, f.priced)
 
 
 def customer_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per routed customer: attached sales, priced sales and priced store names."""
     f = checked_feeds(spark, folder)
     return discounts.customer_sale_counts(f.routed, f.priced)
 
 
 def match_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: customers, customers with sales, attached and priced sales."""
     f = checked_feeds(spark, folder)
     return discounts.match_rate_by_region(f.routed, f.priced)
 
@@ -211,11 +239,13 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the end-to-end report job into a new work folder; returns the written report."""
     run = run_sales_report_job(spark, folder_sources(folder), work_dir(spark, "sales_report"))
     return read_report(spark, run.table("report"))
 
 
 def regional_sales_report(spark: SparkSession, folder: str, region: str = "EU") -> DataFrame:
+    """The report rows of one region, checked for repeated keys in that region."""
     f = Feeds.in_folder(spark, folder, validate=False)
     quality.require_empty(
         f.duplicate_keys().where(F.col("scope").isNull() | (F.col("scope") == region)),
@@ -225,6 +255,7 @@ def regional_sales_report(spark: SparkSession, folder: str, region: str = "EU")
 
 
 def merge_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """The union of the three regional reports, each row keeping its region."""
     f = checked_feeds(spark, folder)
     return report.merge_regions(
         report.regional_sales_report(f.routed, f.priced, region) for region in f.region_names
@@ -243,6 +274,7 @@ def report_flat_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The run counters: customers parsed and report rows handled."""
     f = Feeds.in_folder(spark, folder)
     return report.run_metrics(f.customers.accepted, f.routed)
 
@@ -251,32 +283,39 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tick replaced by the constant 1, keeping its event time."""
     return windows.unit_rows(_ticks(spark, folder))
 
 
 def tumbling_window(spark: SparkSession, folder: str, length: str = "1 second") -> DataFrame:
+    """Each tick with the bounds of its event-time window."""
     return windows.tumbling_window(_ticks(spark, folder), length)
 
 
 def global_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of ticks; no row for an empty table."""
     return windows.global_count(_ticks(spark, folder))
 
 
 def windowed_sum(spark: SparkSession, folder: str, length: str = "1 second") -> DataFrame:
+    """The sum of tick values per non-empty event-time window."""
     return windows.windowed_sum(_ticks(spark, folder), length)
 
 
 def hourly_windowed_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks per one-hour event-time window."""
     return windows.windowed_count(_ticks(spark, folder), "1 hour")
 
 
 def late_ticks(
     spark: SparkSession, folder: str, length: str = "1 second", lateness: str = "0 seconds"
 ) -> DataFrame:
+    """Ticks that arrived after their window closed, and by how much."""
     return windows.late_ticks(_ticks(spark, folder), length, lateness)
 
 
 def windowed_count_job(spark: SparkSession, folder: str, length: str = "1 second") -> DataFrame:
+    """Runs the batch count job into a new target; returns the written counts."""
     target = f"{work_dir(spark, 'windowed_count_job')}/counts"
     run_windowed_count_job(spark, _table(folder, TICKS), target, length)
     return read_table(spark, target)
@@ -289,20 +328,26 @@ def _stream_windows(spark: SparkSession, folder: str, name: str, agg: str) -> Da
 
 
 def windowed_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the ticks and appends each closed window's count of on-time ticks."""
     return _stream_windows(spark, folder, "windowed_count_stream", "count")
 
 
 def windowed_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """As windowed_count_stream, with the sum of tick values."""
     return _stream_windows(spark, folder, "windowed_sum_stream", "sum")
 
 
 def windowed_count_complete_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the ticks and keeps the full count table, late ticks included."""
     base = work_dir(spark, "windowed_count_complete_stream")
-    run_windowed_complete_stream(spark, _table(folder, TICKS), f"{base}/windows", f"{base}/checkpoint")
+    run_windowed_complete_stream(
+        spark, _table(folder, TICKS), f"{base}/windows", f"{base}/checkpoint"
+    )
     return spark.read.parquet(f"{base}/windows")
 
 
 def sales_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the sale lines into appended typed sales and rejected lines."""
     base = work_dir(spark, "sales_ingest_stream")
     run_sales_ingest_stream(
         spark,
@@ -318,8 +363,10 @@ def sales_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale line texts delivered more than once."""
     return deliveries.repeated_lines(read_landing(spark, _table(folder, SALE_FEED)))
 
 
 def late_sale_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale files loaded after a file of a later business day."""
     return deliveries.late_files(read_landing(spark, _table(folder, SALE_FEED)))
