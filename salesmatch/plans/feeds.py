@@ -100,6 +100,32 @@ class Feeds:
             validate=self.validate,
         )
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the parsed and derived tables as temporary views for SQL.
+
+        Views: ``countries``, ``customers``, ``sales``, ``stores``,
+        ``discounts`` (accepted rows), ``rejected_lines``, ``routed_customers``
+        and ``priced_sales``, each name preceded by ``prefix``. Returns the
+        names registered.
+        """
+        from salesmatch.operators.ingest import rejected_lines
+
+        views = {
+            "countries": self.countries.accepted,
+            "customers": self.customers.accepted,
+            "sales": self.sales.accepted,
+            "stores": self.stores.accepted,
+            "discounts": self.discounts.accepted,
+            "rejected_lines": rejected_lines(self.parsed),
+            "routed_customers": self.routed,
+            "priced_sales": self.priced,
+        }
+        names = []
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def duplicate_keys(self) -> DataFrame:
         """Repeated lookup codes, and match keys repeated within a region.
 

@@ -126,3 +126,14 @@ def test_split_by_region_partitions_routed_customers(edge_feeds):
     sizes = {name: df.count() for name, df in parts.items()}
     assert sizes == {"EU": 2, "US": 2, "UNDEF": 2}
     assert sum(sizes.values()) == f.routed.count()
+
+
+def test_views_answer_sql(spark, edge_feeds):
+    names = edge_feeds.register_views(prefix="edge_")
+    assert "edge_priced_sales" in names
+    rows = spark.sql(
+        "SELECT r.region, count(*) AS n FROM edge_routed_customers r "
+        "JOIN edge_priced_sales p ON r.match_key = p.match_key WHERE p.priced "
+        "GROUP BY r.region ORDER BY r.region"
+    ).collect()
+    assert [(r.region, r.n) for r in rows] == [("EU", 2), ("US", 3)]
