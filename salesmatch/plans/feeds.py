@@ -51,7 +51,10 @@ class Feeds:
         return cls(spark, {f: f"{folder}/{f}.parquet" for f in FEEDS}, **kwargs)
 
     def landing(self, feed: str) -> DataFrame:
-        return read_landing(self.spark, self.sources[feed])
+        # Only the large feeds are worth spreading over the cores before
+        # parsing; the lookup feeds are small or, when large, many splits.
+        spread = None if feed in (SALE_FEED, CUSTOMER_FEED) else 1
+        return read_landing(self.spark, self.sources[feed], min_partitions=spread)
 
     @cached_property
     def countries(self) -> ingest.Parsed:
