@@ -104,7 +104,8 @@ class Parsed:
 
 
 def _reason(n_fields: Column, need: int, numbers_ok: Column | None = None) -> Column:
-    reason = F.when(n_fields < need, F.lit(TOO_FEW_FIELDS))
+    # A null line has no fields at all.
+    reason = F.when(F.coalesce(n_fields, F.lit(0)) < need, F.lit(TOO_FEW_FIELDS))
     if numbers_ok is not None:
         reason = reason.when(~numbers_ok, F.lit(BAD_NUMBER))
     return reason

@@ -75,3 +75,14 @@ def test_split_matches_brute_force(spark, lines):
 def test_field_count(spark, line, n):
     df = spark.createDataFrame([(line,)], "line string")
     assert df.select(F.size(split_fields("line"))).first()[0] == n
+
+
+def test_null_line_is_too_short(spark):
+    from salesmatch.operators import ingest
+    from salesmatch.sources.feeds import LANDING_SCHEMA
+
+    df = spark.createDataFrame([(1, "f.csv", 1, None, None)], LANDING_SCHEMA)
+    for parser in ingest.PARSERS.values():
+        parsed = parser(df)
+        assert parsed.accepted.count() == 0
+        assert [r.reason for r in parsed.rejected.collect()] == ["too_few_fields"]
