@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmatch.operators.windows import duration_us, on_time
+from salesmatch.operators.windows import duration_us, on_time, windowed_count
 from salesmatch.sources.sinks import write_table
 from salesmatch.sources.ticks import TICK_SCHEMA
 
@@ -159,15 +159,12 @@ def run_windowed_stream(
 
 
 def running_window_counts(ticks: DataFrame, length: str = "1 second") -> DataFrame:
-    """Per window, the count of all ticks with a non-null ``ts`` seen so far."""
-    out = ticks.where(F.col("ts").isNotNull()).groupBy(
-        F.window("ts", f"{duration_us(length)} microseconds")
-    ).agg(F.count(F.lit(1)).alias("value"))
-    return out.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.col("value").cast("long").alias("value"),
-    )
+    """Per window, the count of all ticks with a non-null ``ts`` seen so far.
+
+    The batch count itself, applied to a stream: with output mode
+    ``complete`` Spark keeps one count per window in its state store.
+    """
+    return windowed_count(ticks, length)
 
 
 def run_windowed_complete_stream(
