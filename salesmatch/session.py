@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,15 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs keep staged tables, stream checkpoints and their outputs' scratch
     copies there, so every executor can reach them and they outlive a lost
-    executor.
+    executor. On a cluster the setting is required. A local session without
+    it gets a new temporary folder of its own, set for the rest of the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="salesmatch-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
