@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmatch.operators.ingest import SALE_FIELDS, SQL_DISCOUNTS, SQL_SALES, SQL_STORES
 from salesmatch.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from salesmatch.operators.matching import SQL_ROUTED
+from salesmatch.operators.matching import SQL_ROUTED, with_holders
 from salesmatch.operators.quality import require_unique
 
 
@@ -53,6 +53,32 @@ def price_sales(
     )
 
 
+def price_combinations(
+    sales: DataFrame,
+    stores: DataFrame,
+    discounts: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Distinct ``(match_key, store_id, currency_code)`` of ``sales``, priced.
+
+    A key's sales use only a few stores and currencies, so the lookups see
+    far fewer rows than there are sales. Counting the combinations is a
+    partial aggregate on the key partitioning the sales already have; when
+    the store list is too large to broadcast, only the combinations are
+    shuffled by ``store_id``, never the sales.
+    """
+    combos = sales.groupBy("match_key", "store_id", "currency_code").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    names = broadcast_if_small(stores.select("store_id", "store_name"), max_broadcast_rows)
+    rates = broadcast_if_small(discounts.select("currency_code", "discount_pct"), max_broadcast_rows)
+    out = combos.join(names, "store_id", "left").join(rates, "currency_code", "left")
+    priced = F.col("store_name").isNotNull() & F.col("discount_pct").isNotNull()
+    return out.select(
+        "match_key", "store_id", "currency_code", "n", "store_name", "discount_pct", priced.alias("priced")
+    )
+
+
 def lookup_stores(priced: DataFrame) -> DataFrame:
     """Each sale's ``line_id``, ``store_id`` and store name (null when unknown)."""
     return priced.select("line_id", "store_id", "store_name")
@@ -87,12 +113,8 @@ def integrity_violations(priced: DataFrame, routed: DataFrame) -> DataFrame:
 
 
 def enriched_sales(priced: DataFrame, routed: DataFrame) -> DataFrame:
-    """Every sale with its lookups and the number of routed customers holding its key.
-
-    Customers are counted per key first, so the join adds one row per key.
-    """
-    holders = routed.groupBy("match_key").agg(F.count(F.lit(1)).alias("matched_customers"))
-    out = priced.join(holders, "match_key", "left")
+    """Every sale with its lookups and the number of routed customers holding its key."""
+    out = with_holders(priced, routed)
     return out.select(
         "line_id",
         *SALE_FIELDS,
@@ -100,7 +122,7 @@ def enriched_sales(priced: DataFrame, routed: DataFrame) -> DataFrame:
         "store_name",
         "discount_pct",
         "priced",
-        F.coalesce(F.col("matched_customers"), F.lit(0)).cast("long").alias("matched_customers"),
+        "matched_customers",
     )
 
 

@@ -145,6 +145,20 @@ def attach_sales(routed: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def with_holders(sales: DataFrame, routed: DataFrame) -> DataFrame:
+    """``sales`` with ``matched_customers``, the number of routed customers holding each key.
+
+    Customers are counted per key first, so the join adds one row per key;
+    the sales are shuffled once by key and keep that partitioning.
+    """
+    holders = routed.groupBy("match_key").agg(F.count(F.lit(1)).alias("_holders"))
+    out = sales.join(holders, "match_key", "left")
+    return out.select(
+        *sales.columns,
+        F.coalesce(F.col("_holders"), F.lit(0)).cast("long").alias("matched_customers"),
+    )
+
+
 def sale_keys(sales: DataFrame) -> DataFrame:
     """Distinct sale keys, deduplicated per task before the shuffle."""
     return sales.select("match_key").distinct()

@@ -94,6 +94,11 @@ class Feeds:
     def routed(self) -> DataFrame:
         return matching.route_customers(self.enriched, self.regions, self.other_region)
 
+    @property
+    def report_sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Accepted sales, stores and discounts, the report's inputs beside customers."""
+        return self.sales.accepted, self.stores.accepted, self.discounts.accepted
+
     @cached_property
     def priced(self) -> DataFrame:
         return lookups.price_sales(

@@ -235,7 +235,7 @@ def match_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report as one DataFrame, after the key checks."""
     f = checked_feeds(spark, folder)
-    return report.sales_report(f.routed, f.priced)
+    return report.sales_report(f.routed, *f.report_sources)
 
 
 def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,14 +251,14 @@ def regional_sales_report(spark: SparkSession, folder: str, region: str = "EU")
         f.duplicate_keys().where(F.col("scope").isNull() | (F.col("scope") == region)),
         "keys that must be unique repeat",
     )
-    return report.regional_sales_report(f.routed, f.priced, region)
+    return report.regional_sales_report(f.routed, *f.report_sources, region)
 
 
 def merge_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The union of the three regional reports, each row keeping its region."""
     f = checked_feeds(spark, folder)
     return report.merge_regions(
-        report.regional_sales_report(f.routed, f.priced, region) for region in f.region_names
+        report.regional_sales_report(f.routed, *f.report_sources, region) for region in f.region_names
     )
 
 

@@ -35,7 +35,7 @@ def test_window_counts_add_up(spark, data_dir):
 
 def test_report_does_not_depend_on_partitioning(spark, feeds):
     def snapshot():
-        rows = report.sales_report(feeds.routed, feeds.priced).collect()
+        rows = report.sales_report(feeds.routed, *feeds.report_sources).collect()
         return sorted(
             (r.region, r.match_key, tuple(tuple(s) for s in r.sales), tuple(sorted(r.max_discount_by_store.items())))
             for r in rows

@@ -29,7 +29,7 @@ def feeds(spark, data_dir):
 
 
 def test_report_reads_sales_once_and_runs_no_python(feeds):
-    plan = plan_of(report.sales_report(feeds.routed, feeds.priced))
+    plan = plan_of(report.sales_report(feeds.routed, *feeds.report_sources))
     assert len(re.findall(r"FileScan parquet \S+ .*sale_feed", plan)) == 1
     assert not any(node in plan for node in PYTHON_NODES)
     # Countries, stores and currencies are broadcast; sales are not.

@@ -21,7 +21,7 @@ def _by_first_name(rows):
 
 def test_base_report(spark, scratch):
     feeds = write_feeds(spark, fixtures.BASE, f"{scratch}/in")
-    rows = _by_first_name(report.sales_report(feeds.routed, feeds.priced).collect())
+    rows = _by_first_name(report.sales_report(feeds.routed, *feeds.report_sources).collect())
     assert set(rows) == {"ANNA", "BEN"}
     anna, ben = rows["ANNA"], rows["BEN"]
     assert (anna.match_key, anna.region, anna.country_name) == ("+48500000001;NOWAK", "EU", "POLAND")
@@ -36,7 +36,7 @@ def test_base_report(spark, scratch):
 
 def test_edge_report(edge_feeds):
     f = edge_feeds
-    rows = _by_first_name(report.sales_report(f.routed, f.priced).collect())
+    rows = _by_first_name(report.sales_report(f.routed, *f.report_sources).collect())
     expected = {
         "ANNA": ("EU", "POLAND", ["TX-1", "TX-4"], {"ALPHA": 5.0}),
         "BEN": ("US", "USA", ["TX-2", "TX-5"], {"BETA": 2.0}),
@@ -96,9 +96,9 @@ def test_flat_forms_agree_with_nested(edge_feeds):
 
 def test_regions_partition_and_merge_equals_report(edge_feeds):
     f = edge_feeds
-    whole = report.sales_report(f.routed, f.priced)
+    whole = report.sales_report(f.routed, *f.report_sources)
     merged = report.merge_regions(
-        report.regional_sales_report(f.routed, f.priced, r) for r in f.region_names
+        report.regional_sales_report(f.routed, *f.report_sources, r) for r in f.region_names
     )
     def keys(df):
         return sorted((r.region, r.match_key) for r in df.collect())
