@@ -134,6 +134,14 @@ class Feeds:
             names.append(prefix + name)
         return names
 
+    @cached_property
+    def priced_combinations(self) -> DataFrame:
+        """Distinct key, store and currency of accepted sales, with counts and lookups."""
+        if self.validate:
+            lookups.store_names(self.stores.accepted)
+            lookups.discount_rates(self.discounts.accepted)
+        return lookups.price_combinations(*self.report_sources)
+
     def duplicate_keys(self) -> DataFrame:
         """Repeated lookup codes, and match keys repeated within a region.
 
