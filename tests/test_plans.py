@@ -28,8 +28,14 @@ def feeds(spark, data_dir):
     return Feeds.in_folder(spark, os.path.join(data_dir, "sf0.001"), validate=False)
 
 
+def final_plan_of(df) -> str:
+    """The plan adaptive execution settled on, after ``df`` has run."""
+    df.collect()
+    return plan_of(df).split("== Initial Plan ==")[0]
+
+
 def test_report_reads_sales_once_and_runs_no_python(feeds):
-    plan = plan_of(report.sales_report(feeds.routed, *feeds.report_sources))
+    plan = final_plan_of(report.sales_report(feeds.routed, *feeds.report_sources))
     assert len(re.findall(r"FileScan parquet \S+ .*sale_feed", plan)) == 1
     assert not any(node in plan for node in PYTHON_NODES)
     # Countries, stores and currencies are broadcast; sales are not.
