@@ -137,3 +137,17 @@ def test_views_answer_sql(spark, edge_feeds):
         "GROUP BY r.region ORDER BY r.region"
     ).collect()
     assert [(r.region, r.n) for r in rows] == [("EU", 2), ("US", 3)]
+
+
+def test_report_without_broadcasts_is_the_same(edge_feeds):
+    f = edge_feeds
+
+    def rows(df):
+        return sorted(
+            (r.region, r.match_key, tuple(s.tx_id for s in r.sales), tuple(sorted(r.max_discount_by_store.items())))
+            for r in df.collect()
+        )
+
+    broadcast = rows(report.sales_report(f.routed, *f.report_sources))
+    shuffled = rows(report.sales_report(f.routed, *f.report_sources, max_broadcast_rows=0))
+    assert shuffled == broadcast
