@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmatch.functions.regions import DEFAULT_OTHER_REGION, DEFAULT_REGIONS, region_names
 from salesmatch.operators import ingest, lookups, matching, quality
+from salesmatch.operators.joins import fits_broadcast
 from salesmatch.sources.feeds import (
     COUNTRY_FEED,
     CUSTOMER_FEED,
@@ -135,8 +136,16 @@ class Feeds:
         return names
 
     @cached_property
-    def priced_combinations(self) -> DataFrame:
-        """Distinct key, store and currency of accepted sales, with counts and lookups."""
+    def priced_for_totals(self) -> DataFrame:
+        """Input for per-key discount maxima and sale counts.
+
+        Priced sales when the store list can be broadcast (narrow joins, no
+        extra shuffle); otherwise the distinct key, store and currency
+        combinations with their sale counts, so the store list is never
+        joined per sale.
+        """
+        if fits_broadcast(self.stores.accepted.select("store_id")):
+            return self.priced
         if self.validate:
             lookups.store_names(self.stores.accepted)
             lookups.discount_rates(self.discounts.accepted)

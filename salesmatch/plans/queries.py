@@ -208,25 +208,25 @@ def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
 def max_discount_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per routed customer, the map from store name to its highest currency discount."""
     f = checked_feeds(spark, folder)
-    return discounts.max_discount_by_store(f.routed, f.priced_combinations)
+    return discounts.max_discount_by_store(f.routed, f.priced_for_totals)
 
 
 def max_discount_by_store_flat(spark: SparkSession, folder: str) -> DataFrame:
     """The discount map as one row per routed customer and store name."""
     f = checked_feeds(spark, folder)
-    return discounts.max_discount_by_store_flat(f.routed, f.priced_combinations)
+    return discounts.max_discount_by_store_flat(f.routed, f.priced_for_totals)
 
 
 def customer_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per routed customer: attached sales, priced sales and priced store names."""
     f = checked_feeds(spark, folder)
-    return discounts.customer_sale_counts(f.routed, f.priced_combinations)
+    return discounts.customer_sale_counts(f.routed, f.priced_for_totals)
 
 
 def match_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Per region: customers, customers with sales, attached and priced sales."""
     f = checked_feeds(spark, folder)
-    return discounts.match_rate_by_region(f.routed, f.priced_combinations)
+    return discounts.match_rate_by_region(f.routed, f.priced_for_totals)
 
 
 # -- the report ---------------------------------------------------------------

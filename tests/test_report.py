@@ -151,3 +151,12 @@ def test_report_without_broadcasts_is_the_same(edge_feeds):
     broadcast = rows(report.sales_report(f.routed, *f.report_sources))
     shuffled = rows(report.sales_report(f.routed, *f.report_sources, max_broadcast_rows=0))
     assert shuffled == broadcast
+
+
+def test_totals_from_combinations_equal_totals_from_sales(edge_feeds):
+    from salesmatch.operators import lookups as lk
+
+    f = edge_feeds
+    combos = lk.price_combinations(*f.report_sources)
+    for fn in (discounts.max_discount_by_store_flat, discounts.customer_sale_counts, discounts.match_rate_by_region):
+        assert sorted(map(tuple, fn(f.routed, combos).collect())) == sorted(map(tuple, fn(f.routed, f.priced).collect()))
