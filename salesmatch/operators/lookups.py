@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmatch.operators.ingest import SALE_FIELDS, SQL_DISCOUNTS, SQL_SALES, SQL_STORES
-from salesmatch.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from salesmatch.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits_broadcast
 from salesmatch.operators.matching import SQL_ROUTED, with_holders
 from salesmatch.operators.quality import require_unique
 
@@ -112,6 +112,34 @@ def integrity_violations(priced: DataFrame, routed: DataFrame) -> DataFrame:
     )
 
 
+def violations_of_matched(
+    matched: DataFrame,
+    routed: DataFrame,
+    stores: DataFrame,
+    discounts: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Integrity violations of ``matched``, the typed sales of routed customers' keys.
+
+    A store list that can be broadcast prices each sale by broadcast joins.
+    A larger one is joined only with the distinct key, store and currency
+    combinations; the unpriced ones go back to the sales by a size-checked
+    broadcast, so the sales keep their partitioning by key.
+    """
+    if fits_broadcast(stores, max_broadcast_rows):
+        bad = price_sales(matched, stores, discounts, validate=False, max_broadcast_rows=max_broadcast_rows)
+    else:
+        combos = price_combinations(matched, stores, discounts, max_broadcast_rows)
+        unpriced = broadcast_if_small(
+            combos.where(~F.col("priced")).select(
+                "match_key", "store_id", "currency_code", "store_name", "discount_pct", "priced"
+            ),
+            max_broadcast_rows,
+        )
+        bad = matched.join(unpriced, ["match_key", "store_id", "currency_code"], "inner")
+    return integrity_violations(bad, routed)
+
+
 def enriched_sales(priced: DataFrame, routed: DataFrame) -> DataFrame:
     """Every sale with its lookups and the number of routed customers holding its key."""
     out = with_holders(priced, routed)

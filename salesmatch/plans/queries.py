@@ -196,7 +196,8 @@ def store_chains(spark: SparkSession, folder: str) -> DataFrame:
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Attached sales whose store or currency is unknown, per customer and sale."""
     f = checked_feeds(spark, folder)
-    return lookups.integrity_violations(f.priced, f.routed)
+    matched = matching.matched_sales(f.sales.accepted, f.routed)
+    return lookups.violations_of_matched(matched, f.routed, f.stores.accepted, f.discounts.accepted)
 
 
 def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
