@@ -1,10 +1,21 @@
-"""The corpus pipeline: from raw documents to a training mix, stage by stage."""
+"""The corpus pipeline: from raw documents to a training mix, stage by stage.
+
+Each stage takes (spark, documents, folder of tables) and returns the documents that
+stay, with the same columns; the last one adds how often and where each stands in the
+mix. Documents are told apart by ``doc_id``: from the second stage on, ids are unique
+and rows without one are gone.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmatch.llm.decontaminate import find_items
+from salesmatch.llm.mixing import count_tokens, mix_sources
+from salesmatch.llm.near_duplicates import near_duplicates
 from salesmatch.llm.quality_rules import judge_quality
+from salesmatch.llm.repeated_spans import remove_repeats
 from salesmatch.llm.tables import staged, table
 
 
@@ -13,7 +24,42 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return judge_quality(docs).where("kept").select(docs.columns)
 
 
-STAGES = [("quality rules", keep_quality)]
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group with a shingle similarity of 0.8 or more."""
+    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Texts without passages of 100 bytes that occur earlier; a text with nothing left goes.
+
+    A character that the cut leaves incomplete goes with it, and ``n_chars`` is counted anew.
+    """
+    cut = remove_repeats(docs).where("n_bytes = 0 or n_bytes > n_removed")
+    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string"))
+    left = docs.drop("text", "n_chars").join(cut.select("doc_id", text.alias("text")), "doc_id")
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    found = find_items(docs, table(spark, folder, "benchmark"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The training mix: a row per copy of a document, with its place."""
+    return mix_sources(docs, count_tokens(), docs.columns)
+
+
+STAGES = [
+    ("quality rules", keep_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("decontamination", drop_contaminated),
+    ("mixing", mix),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
