@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmatch.llm.tables import staged
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> int:
