@@ -79,14 +79,16 @@ def price_combinations(
     )
 
 
-def lookup_stores(priced: DataFrame) -> DataFrame:
+def lookup_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Each sale's ``line_id``, ``store_id`` and store name (null when unknown)."""
-    return priced.select("line_id", "store_id", "store_name")
+    names = broadcast_if_small(store_names(stores))
+    return sales.join(names, "store_id", "left").select("line_id", "store_id", "store_name")
 
 
-def lookup_discounts(priced: DataFrame) -> DataFrame:
+def lookup_discounts(sales: DataFrame, discounts: DataFrame) -> DataFrame:
     """Each sale's ``line_id``, ``currency_code`` and percentage (null when unknown)."""
-    return priced.select("line_id", "currency_code", "discount_pct")
+    rates = broadcast_if_small(discount_rates(discounts))
+    return sales.join(rates, "currency_code", "left").select("line_id", "currency_code", "discount_pct")
 
 
 def integrity_violations(priced: DataFrame, routed: DataFrame) -> DataFrame:

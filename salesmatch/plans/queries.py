@@ -49,6 +49,13 @@ def _ticks(spark: SparkSession, folder: str) -> DataFrame:
     return read_ticks(spark, _table(folder, TICKS))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new work folder and read back."""
+    target = work_dir(df.sparkSession, name)
+    write_table(df, target)
+    return read_table(df.sparkSession, target)
+
+
 # -- ingestion ---------------------------------------------------------------
 
 
@@ -159,14 +166,14 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per routed customer, the sorted array of all sales with its key."""
-    f = checked_feeds(spark, folder)
+    f = Feeds.in_folder(spark, folder)
     return matching.attach_sales(f.routed, f.sales.accepted)
 
 
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales whose key no routed customer holds."""
+    """Sales whose key no routed customer holds, written as a table."""
     f = Feeds.in_folder(spark, folder)
-    return matching.orphan_sales(f.sales.accepted, f.routed)
+    return _written(matching.orphan_sales(f.sales.accepted, f.routed), "orphan_sales")
 
 
 def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,12 +187,14 @@ def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale's store name by exact store id (null when unknown)."""
-    return lookups.lookup_stores(Feeds.in_folder(spark, folder).priced)
+    f = Feeds.in_folder(spark, folder)
+    return lookups.lookup_stores(f.sales.accepted, f.stores.accepted)
 
 
 def lookup_discounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale's currency discount percentage (null when unknown)."""
-    return lookups.lookup_discounts(Feeds.in_folder(spark, folder).priced)
+    f = Feeds.in_folder(spark, folder)
+    return lookups.lookup_discounts(f.sales.accepted, f.discounts.accepted)
 
 
 def store_chains(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,39 +203,40 @@ def store_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Attached sales whose store or currency is unknown, per customer and sale."""
-    f = checked_feeds(spark, folder)
+    """Attached sales whose store or currency is unknown, per customer and sale, written as a table."""
+    f = Feeds.in_folder(spark, folder)
     matched = matching.matched_sales(f.sales.accepted, f.routed)
-    return lookups.violations_of_matched(matched, f.routed, f.stores.accepted, f.discounts.accepted)
+    found = lookups.violations_of_matched(matched, f.routed, f.stores.accepted, f.discounts.accepted)
+    return _written(found, "integrity_violations")
 
 
 def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale with its lookups, priced flag and number of routed customers holding its key."""
-    f = checked_feeds(spark, folder)
+    f = Feeds.in_folder(spark, folder)
     return lookups.enriched_sales(f.priced, f.routed)
 
 
 def max_discount_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per routed customer, the map from store name to its highest currency discount."""
-    f = checked_feeds(spark, folder)
+    f = Feeds.in_folder(spark, folder)
     return discounts.max_discount_by_store(f.routed, f.priced_for_totals)
 
 
 def max_discount_by_store_flat(spark: SparkSession, folder: str) -> DataFrame:
     """The discount map as one row per routed customer and store name."""
-    f = checked_feeds(spark, folder)
+    f = Feeds.in_folder(spark, folder)
     return discounts.max_discount_by_store_flat(f.routed, f.priced_for_totals)
 
 
 def customer_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per routed customer: attached sales, priced sales and priced store names."""
-    f = checked_feeds(spark, folder)
+    f = Feeds.in_folder(spark, folder)
     return discounts.customer_sale_counts(f.routed, f.priced_for_totals)
 
 
 def match_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Per region: customers, customers with sales, attached and priced sales."""
-    f = checked_feeds(spark, folder)
+    f = Feeds.in_folder(spark, folder)
     return discounts.match_rate_by_region(f.routed, f.priced_for_totals)
 
 
@@ -265,7 +275,7 @@ def merge_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_flat_export(spark: SparkSession, folder: str) -> DataFrame:
     """The flat export, written partitioned by region and read back."""
-    f = checked_feeds(spark, folder)
+    f = Feeds.in_folder(spark, folder)
     flat = report.report_flat_export(f.routed, f.priced)
     target = work_dir(spark, "report_flat_export")
     write_table(flat, target, partition_by=["region"])

@@ -4,12 +4,10 @@ from salesmatch.streaming.sales import run_sales_ingest_stream
 from salesmatch.streaming.ticks import (
     run_windowed_complete_stream,
     run_windowed_stream,
-    signal_end_of_input,
 )
 
 __all__ = [
     "run_sales_ingest_stream",
     "run_windowed_complete_stream",
     "run_windowed_stream",
-    "signal_end_of_input",
 ]

@@ -1,38 +1,26 @@
 """Structured Streaming counts and sums of ticks per event-time window.
 
-Lateness is decided per row: a tick is on time when it arrives before its
-window's end plus the allowed lateness ``D`` (``arrived_at < window_end + D``).
-Late ticks are filtered out by that rule, so the result does not depend on
-how the input is cut into micro-batches. Spark's own watermark (``ts`` minus
-``D``) only closes windows: when the input is read in arrival order no
-on-time tick can fall behind it, because every event time is at most its
-arrival time.
-
-Append mode emits each window once, when the watermark passes its end. A
-finite input never advances the watermark past its last windows, so when the
-available input is drained the job can close them: it drops an end-of-input
-marker - a row far in the future - into a control folder of its own that the
-query reads alongside the data. The marker moves the watermark, Spark
-evicts and emits every remaining window, and the marker itself is never
-counted. After that the stream is finished; later ticks would all be late.
+A tick is on time when it arrives before its window's end plus the allowed
+lateness ``D`` (``arrived_at < window_end + D``). That rule looks at one row
+alone, so the result depends neither on how the input is cut into
+micro-batches nor on the order in which files land.
+
+Each micro-batch writes its own count per window into a folder named after the
+batch, which a replayed batch replaces; after the run the batches' counts are
+added up into the target. No window is ever closed to later files, and no state
+outlives a batch but one row per window.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmatch.operators.windows import duration_us, on_time, windowed_count
+from salesmatch.operators.windows import on_time, windowed_count, windowed_sum
 from salesmatch.sources.sinks import write_table
 from salesmatch.sources.ticks import TICK_SCHEMA
 
-END_OF_INPUT_TS = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
-# The control folder holds ticks too; only the marker ever lands there.
-CONTROL_SCHEMA = TICK_SCHEMA
-
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for ``path``.
@@ -60,54 +48,6 @@ def read_stream(
     return reader.parquet(stream_path(path))
 
 
-def _control_folder(checkpoint: str) -> str:
-    return f"{checkpoint.rstrip('/')}/control"
-
-
-def _ensure_control(spark: SparkSession, checkpoint: str) -> str:
-    """The control folder, created (holding no rows) when it does not exist yet."""
-    folder = _control_folder(checkpoint)
-    spark.createDataFrame([], CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-    return folder
-
-
-def _aggregate(agg: str) -> Column:
-    if agg == "count":
-        return F.count(F.lit(1))
-    if agg == "sum":
-        return F.sum("value")
-    raise ValueError("agg must be 'count' or 'sum'")
-
-
-def closing_windows(
-    ticks: DataFrame, length: str = "1 second", lateness: str = "0 seconds", agg: str = "count"
-) -> DataFrame:
-    """Per window, the count or sum of on-time ticks, emitted when the window closes.
-
-    ``ticks`` is a streaming DataFrame of ticks, possibly with the
-    end-of-input marker. Use with output mode ``append``. The marker is
-    recognised by its event time: a filter on the watermark column is never
-    moved below the watermark, so the marker always reaches it.
-    """
-    marked = ticks.withWatermark("ts", f"{duration_us(lateness)} microseconds")
-    before_end = F.col("ts") < F.lit(END_OF_INPUT_TS)
-    rows = marked.where(before_end & on_time(marked, length, lateness))
-    out = rows.groupBy(F.window("ts", f"{duration_us(length)} microseconds")).agg(
-        _aggregate(agg).alias("value")
-    )
-    return out.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.col("value").cast("long").alias("value"),
-    )
-
-
-def _tick_stream(spark, source, checkpoint, max_files_per_trigger):
-    data = read_stream(spark, source, TICK_SCHEMA, max_files_per_trigger)
-    control = read_stream(spark, _ensure_control(spark, checkpoint), CONTROL_SCHEMA)
-    return data.unionByName(control)
-
-
 def _run_available(query_builder) -> None:
     query = query_builder.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -115,14 +55,6 @@ def _run_available(query_builder) -> None:
         raise query.exception()
 
 
-def signal_end_of_input(spark: SparkSession, checkpoint: str) -> None:
-    """Drop the end-of-input marker into the job's control folder."""
-    marker = spark.createDataFrame(
-        [(None, None, END_OF_INPUT_TS, END_OF_INPUT_TS)], CONTROL_SCHEMA
-    )
-    marker.coalesce(1).write.mode("append").parquet(_ensure_control(spark, checkpoint))
-
-
 def run_windowed_stream(
     spark: SparkSession,
     source: str,
@@ -131,31 +63,28 @@ def run_windowed_stream(
     agg: str = "count",
     length: str = "1 second",
     lateness: str = "0 seconds",
-    until_end: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Stream ticks from ``source`` and append closed windows to ``target``.
+    """Stream new ticks from ``source`` and bring the windows in ``target`` up to date.
 
-    Progress lives in ``checkpoint``: a restart continues where the last run
-    stopped, and the Parquet sink's commit log keeps every window written
-    exactly once. With ``until_end`` the run processes what is available,
-    then closes the remaining windows as if the input had ended.
+    ``target`` holds the count (or sum) of on-time ticks per window over all
+    runs that shared ``checkpoint``, which keeps the progress and each batch's
+    part. A run processes what is available and stops; the next one goes on
+    from there.
     """
-    def build():
-        windows = closing_windows(
-            _tick_stream(spark, source, checkpoint, max_files_per_trigger), length, lateness, agg
-        )
-        return (
-            windows.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", target)
-            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
-        )
-
-    _run_available(build())
-    if until_end:
-        signal_end_of_input(spark, checkpoint)
-        _run_available(build())
+    if agg not in ("count", "sum"):
+        raise ValueError("agg must be 'count' or 'sum'")
+    per_window, parts = windowed_count if agg == "count" else windowed_sum, f"{checkpoint.rstrip('/')}/windows"
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        write_table(per_window(batch.where(on_time(batch, length, lateness)), length), f"{parts}/batch_id={batch_id}")
+
+    ticks = read_stream(spark, source, TICK_SCHEMA, max_files_per_trigger)
+    _run_available(
+        ticks.writeStream.foreachBatch(add_batch).option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
+    )
+    made = spark.read.schema("window_start timestamp, window_end timestamp, value long").parquet(parts)
+    write_table(made.groupBy("window_start", "window_end").agg(F.sum("value").alias("value")), target)
 
 
 def running_window_counts(ticks: DataFrame, length: str = "1 second") -> DataFrame:
@@ -194,12 +123,10 @@ def run_windowed_complete_stream(
 
 
 __all__ = [
-    "closing_windows",
     "read_stream",
     "run_windowed_complete_stream",
     "run_windowed_stream",
     "running_window_counts",
-    "signal_end_of_input",
     "stream_path",
 ]
 

@@ -1,45 +1,35 @@
-"""Small feeds for exact tests.
+"""A small day of feeds for exact tests.
 
 Every name, phone, address and store below is made up for the tests.
 """
 
-BASE = {
+_LINES = {
+    "country_feed": ["US, United States", "NO,  Norway", "UK, Britain", "POL, Poland"],
     "customer_feed": [
-        "ANNA, NOWAK, POL, GDANSK, DLUGA 1/2, +48 500 000 001",
-        "BEN, MILLER, US, NY, MAIN 1-12/1, +1 555 000 002",
+        "Okan, Yildiz, UK, Hull, Dock Rd 9, 0148 22 10",
+        "Mara, Petrov, POL, Lodz, Piotrkowska 77, 042-551",
+        "Theo, Yildiz, US, Reno, 3rd St, 01482210",
+        "Ines, Duarte, PT, Faro, Rua 8, 289 700",
+        "Noor, Haddad, us, Mesa, Elm 2, 480 1",
+        "Per, Lund, , Oslo, Gata 1, 22 33",
+        "Wes, Cole, US, Bend, Pine 6, 541 77",
     ],
-    "country_feed": ["POL,  POLAND", "US, USA", "UK, United Kingdom"],
+    "store_feed": ["H7, Harbour", "H8, Harbour", "K1,  Kiosk", "M3, Market"],
+    "discount_feed": ["GBP, 1.5", "SEK, 7", "TRY, 12"],
     "sale_feed": [
-        "NOWAK, +48500000001, STORE.1, PROD.1, TX-1, 1, 10.20, 0.00, EUR",
-        "MILLER, +1555  000002, STORE.2, PROD.10, TX-2, 1, 50.10, 0.00, EUR",
-        "SMITH, +1555000009, STORE.4, PROD.100, TX-3, 1, 30.40, 4.00, USD",
+        "Yildiz, 01482210, H7, tea, s1, 3, 2.25, 0.00, GBP",
+        "Yildiz, 014 82210, H8, cup, s2, 1, 9.99, 0.50, TRY",
+        "Yildiz, 01482210, K1, gum, s3, 2, 0.80, 0.00, SEK",
+        "Cole, 54177, Z9, hat, s4, 1, 15.00, 0.00, SEK",
+        "Cole, 54177, M3, bag, s5, 1, 31.00, 2.00, GBP",
+        "Duarte, 289700, K1, pen, s6, 5, 1.10, 0.00, EUR",
+        "cole, 54177, M3, mug, s7, 1, 4.00, 0.00, GBP",
+        "Lund, 2233, K1, map, s8, 1, 6.50, 0.00, SEK",
+        "Yildiz, 01482210, K1, jam, s9, 1, 3.10, 0.00,",
+        "Abadi, 777, M3, oil, s10, 4, 12.00, 0.00, TRY",
     ],
-    "store_feed": ["STORE.1,  ALPHA", "STORE.2,  BETA", "STORE.4,  GAMMA HOME"],
-    "discount_feed": ["EUR,  2", "USD,  5"],
-}
-
-EDGE_EXTRA = {
-    "customer_feed": [
-        "CARA, JONES, UK, LEEDS, HIGH 3, +44 700 000 003",
-        "DAN, NOWAK, US, LA, OAK 4, +48500 000001",
-        "EVA, KOCH, DE, BONN, RING 5, +49 100 005",
-        "FAY, LEE, , ROME, VIA 6, +39 100 006",
-        "GUS, ROSS, us, NY, ELM 7, +1 555 000 007",
-    ],
-    "sale_feed": [
-        "NOWAK, +48500000001, STORE.5, PROD.2, TX-4, 2, 5.00, 0.00, USD",
-        "MILLER, +1555000002, STORE.9, PROD.3, TX-5, 1, 1.00, 0.00, USD",
-        "KOCH, +49100005, STORE.2, PROD.4, TX-6, 1, 2.00, 0.00, CHF",
-        "Miller, +1555000002, STORE.2, PROD.5, TX-7, 1, 3.00, 0.00, USD",
-        "LEE, +39100006, STORE.1, PROD.6, TX-8, 1, 4.00, 0.00, EUR",
-        "NOWAK, +48500000001, STORE.1, PROD.7, TX-9, 1, 6.00, 0.00,",
-    ],
-    "store_feed": ["STORE.5, ALPHA"],
 }
 
 
-def edge() -> dict[str, list[str]]:
-    out = {k: list(v) for k, v in BASE.items()}
-    for k, v in EDGE_EXTRA.items():
-        out[k] = out[k] + v
-    return out
+def shop_day() -> dict[str, list[str]]:
+    return {feed: list(lines) for feed, lines in _LINES.items()}

@@ -11,7 +11,7 @@ from tests.helpers import write_feeds
 
 
 def _with(extra: dict[str, list[str]]) -> dict[str, list[str]]:
-    feeds = fixtures.edge()
+    feeds = fixtures.shop_day()
     for k, v in extra.items():
         feeds[k] = feeds[k] + v
     return feeds
@@ -20,10 +20,10 @@ def _with(extra: dict[str, list[str]]) -> dict[str, list[str]]:
 @pytest.mark.parametrize(
     "extra,kind",
     [
-        ({"country_feed": ["POL, POLSKA"]}, "country_code"),
-        ({"store_feed": ["STORE.1, OMEGA"]}, "store_id"),
-        ({"discount_feed": ["EUR, 9"]}, "currency_code"),
-        ({"customer_feed": ["ZOE, NOWAK, UK, YORK, LANE 8, +48 5000 00001"]}, "match_key"),
+        ({"country_feed": ["POL, Polska"]}, "country_code"),
+        ({"store_feed": ["H7, Hafen"]}, "store_id"),
+        ({"discount_feed": ["GBP, 9"]}, "currency_code"),
+        ({"customer_feed": ["Ada, Yildiz, UK, York, Lane 8, 0148 2210"]}, "match_key"),
     ],
 )
 def test_repeated_keys_are_listed_and_fail_the_job(spark, scratch, extra, kind):
@@ -42,17 +42,17 @@ def test_repeated_keys_are_listed_and_fail_the_job(spark, scratch, extra, kind):
 
 
 def test_identical_repeated_lines_still_count(spark, scratch):
-    feeds = write_feeds(spark, _with({"store_feed": ["STORE.5, ALPHA"]}), f"{scratch}/in", validate=False)
-    assert [(d.kind, d.key, d.n) for d in feeds.duplicate_keys().collect()] == [("store_id", "STORE.5", 2)]
+    feeds = write_feeds(spark, _with({"store_feed": ["H8, Harbour"]}), f"{scratch}/in", validate=False)
+    assert [(d.kind, d.key, d.n) for d in feeds.duplicate_keys().collect()] == [("store_id", "H8", 2)]
 
 
 def test_strict_country_enrichment(spark, scratch):
-    feeds = write_feeds(spark, fixtures.edge(), f"{scratch}/in")
+    feeds = write_feeds(spark, fixtures.shop_day(), f"{scratch}/in")
     missing = {
         (m.country_code, m.customers)
         for m in matching.missing_country_codes(feeds.customers.accepted, feeds.countries.accepted).collect()
     }
-    assert missing == {("DE", 1), ("us", 1)}
+    assert missing == {("PT", 1), ("us", 1)}
     with pytest.raises(quality.FeedValidationError):
         matching.enrich_country(feeds.customers.accepted, feeds.countries.accepted, on_missing="error")
     kept = matching.enrich_country(feeds.customers.accepted, feeds.countries.accepted)
@@ -60,11 +60,11 @@ def test_strict_country_enrichment(spark, scratch):
 
 
 def test_strict_feed_check(spark, scratch):
-    lines = fixtures.edge()
-    lines["customer_feed"] = lines["customer_feed"] + ["HAL, ONLY, FIVE, FIELDS, HERE"]
+    lines = fixtures.shop_day()
+    lines["customer_feed"] = lines["customer_feed"] + ["Ugo, has, just, five, fields"]
     lines["sale_feed"] = lines["sale_feed"] + [
-        "NOWAK, +48500000001, STORE.1, PROD.8, TX-10, x, 1.00, 0.00, EUR",
-        "NOWAK, +48500000001, STORE.1, PROD.9, TX-11, 1, NaN, 0.00, EUR",
+        "Yildiz, 01482210, K1, nut, s11, x, 1.00, 0.00, SEK",
+        "Yildiz, 01482210, K1, egg, s12, 1, NaN, 0.00, SEK",
     ]
     lines["discount_feed"] = lines["discount_feed"] + ["NOK, n/a", "DKK"]
     lines["store_feed"] = lines["store_feed"] + ["LONELY"]

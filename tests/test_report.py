@@ -1,49 +1,36 @@
-"""The sales report on the small base and edge feeds, checked row by row."""
+"""The sales report on a small day of feeds, checked row by row."""
 
 from __future__ import annotations
 
 import pytest
 
-from salesmatch.operators import discounts, ingest, lookups, matching, report
+from salesmatch.operators import discounts, ingest, lookups, matching, quality, report
+from salesmatch.plans import queries
 from salesmatch.plans.report_job import folder_sources, read_report, run_sales_report_job
 from tests import fixtures
 from tests.helpers import write_feeds
 
 
 @pytest.fixture()
-def edge_feeds(spark, scratch):
-    return write_feeds(spark, fixtures.edge(), f"{scratch}/in")
+def shop_feeds(spark, scratch):
+    return write_feeds(spark, fixtures.shop_day(), f"{scratch}/in")
 
 
 def _by_first_name(rows):
     return {r.first_name: r for r in rows}
 
 
-def test_base_report(spark, scratch):
-    feeds = write_feeds(spark, fixtures.BASE, f"{scratch}/in")
-    rows = _by_first_name(report.sales_report(feeds.routed, *feeds.report_sources).collect())
-    assert set(rows) == {"ANNA", "BEN"}
-    anna, ben = rows["ANNA"], rows["BEN"]
-    assert (anna.match_key, anna.region, anna.country_name) == ("+48500000001;NOWAK", "EU", "POLAND")
-    assert (ben.match_key, ben.region, ben.country_name) == ("+1555000002;MILLER", "US", "USA")
-    assert [s.tx_id for s in anna.sales] == ["TX-1"]
-    assert [s.tx_id for s in ben.sales] == ["TX-2"]
-    assert anna.max_discount_by_store == {"ALPHA": 2.0}
-    assert ben.max_discount_by_store == {"BETA": 2.0}
-    orphans = matching.orphan_sales(feeds.sales.accepted, feeds.routed).collect()
-    assert [o.tx_id for o in orphans] == ["TX-3"]
-
-
-def test_edge_report(edge_feeds):
-    f = edge_feeds
+def test_report_rows(shop_feeds):
+    f = shop_feeds
     rows = _by_first_name(report.sales_report(f.routed, *f.report_sources).collect())
+    yildiz = ["s1", "s2", "s3"], {"Harbour": 12.0, "Kiosk": 7.0}
     expected = {
-        "ANNA": ("EU", "POLAND", ["TX-1", "TX-4"], {"ALPHA": 5.0}),
-        "BEN": ("US", "USA", ["TX-2", "TX-5"], {"BETA": 2.0}),
-        "CARA": ("EU", "United Kingdom", [], {}),
-        "DAN": ("US", "USA", ["TX-1", "TX-4"], {"ALPHA": 5.0}),
-        "EVA": ("UNDEF", None, ["TX-6"], {}),
-        "GUS": ("UNDEF", None, [], {}),
+        "Okan": ("EU", "Britain", *yildiz),
+        "Mara": ("EU", "Poland", [], {}),
+        "Theo": ("US", "United States", *yildiz),
+        "Ines": ("UNDEF", None, ["s6"], {}),
+        "Noor": ("UNDEF", None, [], {}),
+        "Wes": ("US", "United States", ["s4", "s5"], {"Market": 1.5}),
     }
     assert set(rows) == set(expected)
     for name, (region, country, txs, best) in expected.items():
@@ -53,30 +40,30 @@ def test_edge_report(edge_feeds):
         assert r.max_discount_by_store == best, name
 
 
-def test_edge_side_tables(edge_feeds):
-    f = edge_feeds
+def test_side_tables(shop_feeds):
+    f = shop_feeds
     blank = matching.blank_country_customers(f.customers.accepted).collect()
-    assert [b.first_name for b in blank] == ["FAY"]
+    assert [b.first_name for b in blank] == ["Per"]
     rejected = ingest.rejected_lines(f.parsed).collect()
     assert [(r.feed, r.reason) for r in rejected] == [("sale_feed", "too_few_fields")]
-    assert "TX-9" in rejected[0].line
+    assert "s9" in rejected[0].line
     orphans = sorted(o.tx_id for o in matching.orphan_sales(f.sales.accepted, f.routed).collect())
-    assert orphans == ["TX-3", "TX-7", "TX-8"]
+    assert orphans == ["s10", "s7", "s8"]
     bad = {
         (v.tx_id, v.unknown_store, v.unknown_currency)
         for v in lookups.integrity_violations(f.priced, f.routed).collect()
     }
-    assert bad == {("TX-5", True, False), ("TX-6", False, True)}
+    assert bad == {("s4", True, False), ("s6", False, True)}
     metrics = report.run_metrics(f.customers.accepted, f.routed).first()
     assert (metrics.customer_parsed, metrics.handled) == (7, 6)
     shared = matching.shared_match_keys(f.routed).collect()
     assert [(s.match_key, s.regions, s.customers) for s in shared] == [
-        ("+48500000001;NOWAK", ["EU", "US"], 2)
+        ("01482210;Yildiz", ["EU", "US"], 2)
     ]
 
 
-def test_flat_forms_agree_with_nested(edge_feeds):
-    f = edge_feeds
+def test_flat_forms_agree_with_nested(shop_feeds):
+    f = shop_feeds
     nested = {
         r.line_id: dict(r.max_discount_by_store)
         for r in discounts.max_discount_by_store(f.routed, f.priced).collect()
@@ -94,8 +81,8 @@ def test_flat_forms_agree_with_nested(edge_feeds):
     assert len(export) == sum(max(1, a.n_sales) for a in attached.values())
 
 
-def test_regions_partition_and_merge_equals_report(edge_feeds):
-    f = edge_feeds
+def test_regions_partition_and_merge_equals_report(shop_feeds):
+    f = shop_feeds
     whole = report.sales_report(f.routed, *f.report_sources)
     merged = report.merge_regions(
         report.regional_sales_report(f.routed, *f.report_sources, r) for r in f.region_names
@@ -107,7 +94,7 @@ def test_regions_partition_and_merge_equals_report(edge_feeds):
     assert whole.count() == f.routed.count()
 
 
-def test_report_job_writes_all_outputs(spark, scratch, edge_feeds):
+def test_report_job_writes_all_outputs(spark, scratch, shop_feeds):
     out = f"{scratch}/out"
     run = run_sales_report_job(spark, folder_sources(f"{scratch}/in"), out)
     assert (run.customer_parsed, run.handled) == (7, 6)
@@ -120,27 +107,27 @@ def test_report_job_writes_all_outputs(spark, scratch, edge_feeds):
     assert read_report(spark, run.table("report")).count() == 6
 
 
-def test_split_by_region_partitions_routed_customers(edge_feeds):
-    f = edge_feeds
+def test_split_by_region_partitions_routed_customers(shop_feeds):
+    f = shop_feeds
     parts = matching.split_by_region(f.routed, f.region_names)
     sizes = {name: df.count() for name, df in parts.items()}
     assert sizes == {"EU": 2, "US": 2, "UNDEF": 2}
     assert sum(sizes.values()) == f.routed.count()
 
 
-def test_views_answer_sql(spark, edge_feeds):
-    names = edge_feeds.register_views(prefix="edge_")
-    assert "edge_priced_sales" in names
+def test_views_answer_sql(spark, shop_feeds):
+    names = shop_feeds.register_views(prefix="shop_")
+    assert "shop_priced_sales" in names
     rows = spark.sql(
-        "SELECT r.region, count(*) AS n FROM edge_routed_customers r "
-        "JOIN edge_priced_sales p ON r.match_key = p.match_key WHERE p.priced "
+        "SELECT r.region, count(*) AS n FROM shop_routed_customers r "
+        "JOIN shop_priced_sales p ON r.match_key = p.match_key WHERE p.priced "
         "GROUP BY r.region ORDER BY r.region"
     ).collect()
-    assert [(r.region, r.n) for r in rows] == [("EU", 2), ("US", 3)]
+    assert [(r.region, r.n) for r in rows] == [("EU", 3), ("US", 4)]
 
 
-def test_report_without_broadcasts_is_the_same(edge_feeds):
-    f = edge_feeds
+def test_report_without_broadcasts_is_the_same(shop_feeds):
+    f = shop_feeds
 
     def rows(df):
         return sorted(
@@ -153,10 +140,33 @@ def test_report_without_broadcasts_is_the_same(edge_feeds):
     assert shuffled == broadcast
 
 
-def test_totals_from_combinations_equal_totals_from_sales(edge_feeds):
+def test_totals_from_combinations_equal_totals_from_sales(shop_feeds):
     from salesmatch.operators import lookups as lk
 
-    f = edge_feeds
+    f = shop_feeds
     combos = lk.price_combinations(*f.report_sources)
     for fn in (discounts.max_discount_by_store_flat, discounts.customer_sale_counts, discounts.match_rate_by_region):
         assert sorted(map(tuple, fn(f.routed, combos).collect())) == sorted(map(tuple, fn(f.routed, f.priced).collect()))
+
+
+@pytest.mark.parametrize("name,rows", [
+    ("attach_sales", 7), ("enriched_sales", 9), ("integrity_violations", 2), ("match_rate_by_region", 3),
+    ("max_discount_by_store", 7), ("customer_sale_counts", 7), ("report_flat_export", 14),
+])
+def test_customers_may_share_a_key_in_one_region(spark, scratch, name, rows):
+    feeds = fixtures.shop_day()
+    feeds["customer_feed"].append("Ada, Yildiz, UK, York, Lane 8, 0148 2210")
+    write_feeds(spark, feeds, f"{scratch}/in")
+    assert getattr(queries, name)(spark, f"{scratch}/in").count() == rows
+    with pytest.raises(quality.FeedValidationError):
+        queries.sales_report(spark, f"{scratch}/in")
+
+
+def test_lookups_ignore_faults_in_the_other_feed(spark, scratch):
+    feeds = fixtures.shop_day()
+    write_feeds(spark, feeds | {"discount_feed": ["GBP, 1", "GBP, 2"]}, f"{scratch}/a")
+    write_feeds(spark, feeds | {"store_feed": ["H7, A", "H7, B"]}, f"{scratch}/b")
+    stores = {r.store_id: r.store_name for r in queries.lookup_stores(spark, f"{scratch}/a").collect()}
+    assert stores == {"H7": "Harbour", "H8": "Harbour", "K1": "Kiosk", "M3": "Market", "Z9": None}
+    rates = {r.currency_code: r.discount_pct for r in queries.lookup_discounts(spark, f"{scratch}/b").collect()}
+    assert rates == {"GBP": 1.5, "SEK": 7.0, "TRY": 12.0, "EUR": None}

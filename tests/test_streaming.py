@@ -35,24 +35,31 @@ FIRST = [(0.1, 0.11), (0.5, 0.52), (1.2, 1.25), (1.9, 1.95)]
 SECOND = [(2.1, 2.2), (0.3, 2.6), (2.4, 2.45), (2.4, 2.45), (5.0, 5.01)]
 
 
-def test_append_stream_equals_on_time_batch_across_restart(spark, scratch):
+def test_runs_that_share_progress_equal_the_on_time_batch(spark, scratch):
     source, out, cp = f"{scratch}/ticks", f"{scratch}/windows", f"{scratch}/cp"
-    _deliver(spark, source, _rows(0, FIRST))
-    run_windowed_stream(spark, source, out, cp, until_end=False, max_files_per_trigger=1)
-    first = _as_set(spark.read.parquet(out))
-    _deliver(spark, source, _rows(100, SECOND))
-    run_windowed_stream(spark, source, out, cp, until_end=True, max_files_per_trigger=1)
-    got = spark.read.parquet(out)
-    ticks = spark.read.parquet(source)
-    want = _as_set(windows.windowed_count(ticks.where(windows.on_time(ticks))))
-    assert first <= _as_set(got)
-    assert got.count() == len(want) and _as_set(got) == want
-    sums = f"{scratch}/sums"
-    run_windowed_stream(spark, source, sums, f"{scratch}/cp2", agg="sum", max_files_per_trigger=1)
-    assert _as_set(spark.read.parquet(sums)) == _as_set(windows.windowed_sum(ticks.where(windows.on_time(ticks))))
-
-
-def test_append_stream_with_lateness_keeps_the_late_row(spark, scratch):
+    for start, rows in ((0, FIRST), (100, SECOND)):
+        _deliver(spark, source, _rows(start, rows))
+        run_windowed_stream(spark, source, out, cp)
+        ticks = spark.read.parquet(source)
+        got = spark.read.parquet(out)
+        want = _as_set(windows.windowed_count(ticks.where(windows.on_time(ticks))))
+        assert got.count() == len(want) and _as_set(got) == want
+    run_windowed_stream(spark, source, f"{scratch}/sums", f"{scratch}/cp2", agg="sum", max_files_per_trigger=1)
+    want = _as_set(windows.windowed_sum(ticks.where(windows.on_time(ticks))))
+    assert _as_set(spark.read.parquet(f"{scratch}/sums")) == want
+
+
+def test_files_out_of_arrival_order_lose_no_tick(spark, scratch):
+    source = f"{scratch}/ticks"
+    for n, seconds in enumerate((30, 2, 10, 0)):
+        _deliver(spark, source, _rows(10 * n, [(seconds + 0.1, seconds + 0.2), (seconds + 0.4, seconds + 0.5)]))
+    run_windowed_stream(spark, source, f"{scratch}/w", f"{scratch}/cp", max_files_per_trigger=1)
+    got = spark.read.parquet(f"{scratch}/w")
+    assert sorted((r.window_start - T0).seconds for r in got.collect()) == [0, 2, 10, 30]
+    assert {r.value for r in got.collect()} == {2}
+
+
+def test_lateness_keeps_the_late_row(spark, scratch):
     source = f"{scratch}/ticks"
     _deliver(spark, source, _rows(0, FIRST))
     _deliver(spark, source, _rows(100, SECOND))
@@ -74,11 +81,11 @@ def test_complete_stream_counts_every_row(spark, scratch):
 def test_sales_ingest_stream_processes_each_line_once(spark, scratch):
     source = f"{scratch}/sales"
     day1 = [
-        "NOWAK, +48500000001, STORE.1, PROD.1, TX-1, 1, 10.20, 0.00, EUR",
-        "NOWAK, +48500000001, STORE.1, PROD.1, TX-1, 1, 10.20, 0.00, EUR",
+        "Yildiz, 01482210, H7, tea, s1, 3, 2.25, 0.00, GBP",
+        "Yildiz, 01482210, H7, tea, s1, 3, 2.25, 0.00, GBP",
         "bad line",
     ]
-    day2 = ["MILLER, +1555000002, STORE.2, PROD.2, TX-2, x, 1.00, 0.00, USD", ", , S, P, TX-3, 2, 3.5, 0, USD"]
+    day2 = ["Cole, 54177, M3, bag, s2, x, 1.00, 0.00, SEK", ", , S, P, TX-3, 2, 3.5, 0, USD"]
     landing(spark, day1, "pos/day1.csv", 1).coalesce(1).write.mode("append").parquet(source)
     args = (spark, source, f"{scratch}/typed", f"{scratch}/rejected", f"{scratch}/cp")
     run_sales_ingest_stream(*args, max_files_per_trigger=1)
