@@ -3,9 +3,9 @@
 Both work on landing rows. Repeated lines are grouped by a hash of their text
 and length, so the shuffle carries small fixed-size rows rather than the
 lines themselves (sale lines carry notes of thousands of characters); only
-the repeated groups fetch their text back, by a broadcast join. Late files
-are found per file, after the lines of each file have been counted, so the
-window over files is small whatever the number of lines.
+the repeated groups fetch their text back. Late files are found per file, in
+windows over the files of one load day; only one row per load day is compared
+across days.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmatch.operators.joins import broadcast_if_small
 from salesmatch.session import ensure_checkpoint_dir
 
 # Business day in a delivered file's name, e.g. ``pos/sales_20261012_030007.csv``.
@@ -51,10 +50,10 @@ def repeated_lines(landing: DataFrame) -> DataFrame:
         .where(F.col("deliveries") > 1)
     )
     # The repeated groups are small next to the lines: written once to the
-    # shared checkpoint folder, they are counted, broadcast and joined without
-    # being recomputed, and the lines are read a second time only for text.
+    # shared checkpoint folder, they are joined without being recomputed, and
+    # the lines are read a second time only for text.
     ensure_checkpoint_dir(landing.sparkSession)
-    repeated = broadcast_if_small(groups.checkpoint())
+    repeated = groups.checkpoint()
     text = landing.select("line_id", "line")
     out = text.join(repeated, text["line_id"] == repeated["first_line_id"], "inner")
     return out.select(
@@ -79,8 +78,17 @@ def late_files(landing: DataFrame) -> DataFrame:
     )
     day = F.to_date(F.regexp_extract("src_file", BUSINESS_DAY_IN_NAME, 1), "yyyyMMdd")
     dated = files.select("src_file", day.alias("business_day"), "loaded_at", "lines")
-    earlier = Window.orderBy("loaded_at", "src_file").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = dated.withColumn("latest_day_before", F.max("business_day").over(earlier))
+    dated = dated.withColumn("load_day", F.to_date("loaded_at"))
+    before = (Window.unboundedPreceding, -1)
+    days = dated.groupBy("load_day").agg(F.max("business_day").alias("latest")).select(
+        F.col("load_day").alias("_day"), F.max("latest").over(Window.orderBy("load_day").rowsBetween(*before)).alias("_days_before")
+    )
+    same_day = Window.partitionBy("load_day").orderBy("loaded_at", "src_file").rowsBetween(*before)
+    ranked = (
+        dated.withColumn("_same_day", F.max("business_day").over(same_day))
+        .join(days, F.col("load_day").eqNullSafe(F.col("_day")))
+        .withColumn("latest_day_before", F.greatest("_same_day", "_days_before"))
+    )
     return ranked.where(F.col("latest_day_before") > F.col("business_day")).select(
         "src_file",
         "business_day",

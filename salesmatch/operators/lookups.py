@@ -2,10 +2,9 @@
 
 A sale is *priced* when its store id names an accepted store and its currency
 has an accepted discount percentage; only priced sales feed the discount map.
-The currency list is small and fixed and is broadcast. The store list grows
-with the data, so it is broadcast only after a size check; beyond the bound
-the planner joins by a shuffle on ``store_id``, where adaptive execution
-splits partitions of very popular stores.
+Both lookups are plain joins: the planner broadcasts a list that is small (the
+currencies always are) and otherwise shuffles by ``store_id``, where adaptive
+execution splits partitions of very popular stores.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmatch.operators.ingest import SALE_FIELDS, SQL_DISCOUNTS, SQL_SALES, SQL_STORES
-from salesmatch.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits_broadcast
 from salesmatch.operators.matching import SQL_ROUTED, with_holders
 from salesmatch.operators.quality import require_unique
 
@@ -38,14 +36,13 @@ def price_sales(
     stores: DataFrame,
     discounts: DataFrame,
     validate: bool = True,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Sales with ``store_name``, ``discount_pct`` and the ``priced`` flag.
 
     Both lookups are left joins, so every sale is kept; a miss gives null.
     """
-    names = broadcast_if_small(store_names(stores, validate), max_broadcast_rows)
-    rates = broadcast_if_small(discount_rates(discounts, validate), max_broadcast_rows)
+    names = store_names(stores, validate)
+    rates = discount_rates(discounts, validate)
     out = sales.join(names, "store_id", "left").join(rates, "currency_code", "left")
     priced = F.col("store_name").isNotNull() & F.col("discount_pct").isNotNull()
     return out.select(
@@ -57,21 +54,18 @@ def price_combinations(
     sales: DataFrame,
     stores: DataFrame,
     discounts: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Distinct ``(match_key, store_id, currency_code)`` of ``sales``, priced.
 
     A key's sales use only a few stores and currencies, so the lookups see
-    far fewer rows than there are sales. Counting the combinations is a
-    partial aggregate on the key partitioning the sales already have; when
-    the store list is too large to broadcast, only the combinations are
-    shuffled by ``store_id``, never the sales.
+    far fewer rows than there are sales. The combinations are counted in each
+    task before any shuffle, so neither a hot key nor a large store list moves
+    the sales themselves.
     """
     combos = sales.groupBy("match_key", "store_id", "currency_code").agg(
         F.count(F.lit(1)).alias("n")
     )
-    names = broadcast_if_small(stores.select("store_id", "store_name"), max_broadcast_rows)
-    rates = broadcast_if_small(discounts.select("currency_code", "discount_pct"), max_broadcast_rows)
+    names, rates = store_names(stores, validate=False), discount_rates(discounts, validate=False)
     out = combos.join(names, "store_id", "left").join(rates, "currency_code", "left")
     priced = F.col("store_name").isNotNull() & F.col("discount_pct").isNotNull()
     return out.select(
@@ -81,13 +75,13 @@ def price_combinations(
 
 def lookup_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Each sale's ``line_id``, ``store_id`` and store name (null when unknown)."""
-    names = broadcast_if_small(store_names(stores))
+    names = store_names(stores)
     return sales.join(names, "store_id", "left").select("line_id", "store_id", "store_name")
 
 
 def lookup_discounts(sales: DataFrame, discounts: DataFrame) -> DataFrame:
     """Each sale's ``line_id``, ``currency_code`` and percentage (null when unknown)."""
-    rates = broadcast_if_small(discount_rates(discounts))
+    rates = discount_rates(discounts)
     return sales.join(rates, "currency_code", "left").select("line_id", "currency_code", "discount_pct")
 
 
@@ -115,31 +109,10 @@ def integrity_violations(priced: DataFrame, routed: DataFrame) -> DataFrame:
 
 
 def violations_of_matched(
-    matched: DataFrame,
-    routed: DataFrame,
-    stores: DataFrame,
-    discounts: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    matched: DataFrame, routed: DataFrame, stores: DataFrame, discounts: DataFrame
 ) -> DataFrame:
-    """Integrity violations of ``matched``, the typed sales of routed customers' keys.
-
-    A store list that can be broadcast prices each sale by broadcast joins.
-    A larger one is joined only with the distinct key, store and currency
-    combinations; the unpriced ones go back to the sales by a size-checked
-    broadcast, so the sales keep their partitioning by key.
-    """
-    if fits_broadcast(stores, max_broadcast_rows):
-        bad = price_sales(matched, stores, discounts, validate=False, max_broadcast_rows=max_broadcast_rows)
-    else:
-        combos = price_combinations(matched, stores, discounts, max_broadcast_rows)
-        unpriced = broadcast_if_small(
-            combos.where(~F.col("priced")).select(
-                "match_key", "store_id", "currency_code", "store_name", "discount_pct", "priced"
-            ),
-            max_broadcast_rows,
-        )
-        bad = matched.join(unpriced, ["match_key", "store_id", "currency_code"], "inner")
-    return integrity_violations(bad, routed)
+    """Integrity violations of ``matched``, the typed sales of routed customers' keys."""
+    return integrity_violations(price_sales(matched, stores, discounts, validate=False), routed)
 
 
 def enriched_sales(priced: DataFrame, routed: DataFrame) -> DataFrame:

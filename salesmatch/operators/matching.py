@@ -30,7 +30,7 @@ from salesmatch.operators.ingest import (
     SQL_FIELDS,
     SQL_SALES,
 )
-from salesmatch.operators.joins import broadcast_if_small
+from salesmatch.operators.fences import fence
 from salesmatch.operators.quality import FeedValidationError, require_empty, require_unique
 
 CUSTOMER_COLUMNS = ("line_id", *CUSTOMER_FIELDS, "country_name")
@@ -58,7 +58,7 @@ def missing_country_codes(customers: DataFrame, countries: DataFrame) -> DataFra
         .groupBy("country_code")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
-    known = broadcast_if_small(countries.select("country_code"))
+    known = countries.select("country_code")
     return per_code.join(known, "country_code", "left_anti").select(
         "country_code", F.col("customers").cast("long")
     )
@@ -72,8 +72,8 @@ def enrich_country(
 ) -> DataFrame:
     """Set each customer's ``country_name`` from the country with its exact code.
 
-    The country list is small and fixed, so it is broadcast (after a size
-    check) and customers are never shuffled. With ``validate`` a country
+    The country list is small and fixed, so the planner broadcasts it and
+    customers are not shuffled. With ``validate`` a country
     code repeated among accepted lines raises :class:`FeedValidationError`.
     ``on_missing="error"`` also raises when a non-blank customer code is
     unknown; the default keeps such customers with a null name.
@@ -84,7 +84,7 @@ def enrich_country(
         require_unique(countries, "country_code", "country_code")
     if on_missing == "error":
         require_empty(missing_country_codes(customers, countries), "unknown country codes")
-    names = broadcast_if_small(countries.select("country_code", "country_name"))
+    names = countries.select("country_code", "country_name")
     return customers.drop("country_name").join(names, "country_code", "left").select(*CUSTOMER_COLUMNS)
 
 
@@ -148,10 +148,12 @@ def attach_sales(routed: DataFrame, sales: DataFrame) -> DataFrame:
 def with_holders(sales: DataFrame, routed: DataFrame) -> DataFrame:
     """``sales`` with ``matched_customers``, the number of routed customers holding each key.
 
-    Customers are counted per key first, so the join adds one row per key;
-    the sales are shuffled once by key and keep that partitioning.
+    Customers are counted per key first, so the join adds one row per key and
+    the sales are shuffled once. The fence gives the counts a shuffle of their
+    own right below the join: only then may adaptive execution split the
+    partition of a hot key, such as that of all walk-in sales.
     """
-    holders = routed.groupBy("match_key").agg(F.count(F.lit(1)).alias("_holders"))
+    holders = fence(routed.groupBy("match_key").agg(F.count(F.lit(1)).alias("_holders")))
     out = sales.join(holders, "match_key", "left")
     return out.select(
         *sales.columns,

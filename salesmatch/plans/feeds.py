@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmatch.functions.regions import DEFAULT_OTHER_REGION, DEFAULT_REGIONS, region_names
 from salesmatch.operators import ingest, lookups, matching, quality
-from salesmatch.operators.joins import fits_broadcast
 from salesmatch.sources.feeds import (
     COUNTRY_FEED,
     CUSTOMER_FEED,
@@ -52,10 +51,7 @@ class Feeds:
         return cls(spark, {f: f"{folder}/{f}.parquet" for f in FEEDS}, **kwargs)
 
     def landing(self, feed: str) -> DataFrame:
-        # Only the large feeds are worth spreading over the cores before
-        # parsing; the lookup feeds are small or, when large, many splits.
-        spread = None if feed in (SALE_FEED, CUSTOMER_FEED) else 1
-        return read_landing(self.spark, self.sources[feed], min_partitions=spread)
+        return read_landing(self.spark, self.sources[feed])
 
     @cached_property
     def countries(self) -> ingest.Parsed:
@@ -139,13 +135,9 @@ class Feeds:
     def priced_for_totals(self) -> DataFrame:
         """Input for per-key discount maxima and sale counts.
 
-        Priced sales when the store list can be broadcast (narrow joins, no
-        extra shuffle); otherwise the distinct key, store and currency
-        combinations with their sale counts, so the store list is never
-        joined per sale.
+        These are the distinct key, store and currency combinations with
+        their sale counts, so the store list is never joined per sale.
         """
-        if fits_broadcast(self.stores.accepted.select("store_id")):
-            return self.priced
         if self.validate:
             lookups.store_names(self.stores.accepted)
             lookups.discount_rates(self.discounts.accepted)

@@ -8,7 +8,7 @@ tables or run a stream) write into a new folder under the shared work folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmatch.operators import (
@@ -21,6 +21,7 @@ from salesmatch.operators import (
     report,
     windows,
 )
+from salesmatch.operators.staging import StagedFeed, stage_feed
 from salesmatch.plans.feeds import Feeds, checked_feeds
 from salesmatch.plans.report_job import folder_sources, read_report, run_sales_report_job
 from salesmatch.plans.window_job import run_windowed_count_job
@@ -59,24 +60,17 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 # -- ingestion ---------------------------------------------------------------
 
 
-def run_ingest_job(spark: SparkSession, feed: str, source: str, output: str) -> dict:
-    """Parse one feed; write its typed table and its rejected lines under ``output``.
+def run_ingest_job(spark: SparkSession, feed: str, source: str, output: str) -> StagedFeed:
+    """Parse one feed in one pass and write its typed rows and its rejected lines to ``output``.
 
-    Returns the two paths and the number of accepted rows (for customers,
-    the ``customer.parsed`` counter), observed while writing.
+    The result reads either part back and holds the number of accepted rows
+    (for customers, the ``customer.parsed`` counter), observed while writing.
     """
-    parsed = ingest.PARSERS[feed](read_landing(spark, source))
-    seen = Observation("customer.parsed" if feed == CUSTOMER_FEED else f"{feed}.accepted")
-    accepted = parsed.accepted.observe(seen, F.count(F.lit(1)).alias("n"))
-    typed_path, rejected_path = f"{output}/typed", f"{output}/rejected_lines"
-    write_table(accepted, typed_path)
-    write_table(parsed.rejected, rejected_path)
-    return {"typed": typed_path, "rejected": rejected_path, "accepted": int(seen.get["n"])}
+    return stage_feed(ingest.PARSERS[feed](read_landing(spark, source)), output)
 
 
 def _ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    run = run_ingest_job(spark, feed, _table(folder, feed), work_dir(spark, f"ingest_{feed}"))
-    return spark.read.parquet(run["typed"])
+    return run_ingest_job(spark, feed, _table(folder, feed), work_dir(spark, f"ingest_{feed}")).typed(spark)
 
 
 def ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,7 +358,6 @@ def sales_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         _table(folder, SALE_FEED),
         f"{base}/sales",
-        f"{base}/rejected_lines",
         f"{base}/checkpoint",
     )
     return read_appended(spark, f"{base}/sales")

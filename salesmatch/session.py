@@ -49,6 +49,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/salesmatch/{name}/{uuid.uuid4().hex}"
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`work_dir` named, with all that the run wrote there."""
+    if not path.startswith(f"{work_root(spark)}/salesmatch/"):
+        raise ValueError(f"not a work folder: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The folder ``DataFrame.checkpoint`` writes to, set from :func:`work_root` when unset."""
     current = spark.sparkContext.getCheckpointDir()

@@ -30,21 +30,21 @@ DISCOUNT_FEED = "discount_feed"
 FEEDS = (COUNTRY_FEED, CUSTOMER_FEED, SALE_FEED, STORE_FEED, DISCOUNT_FEED)
 
 
-def read_landing(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+#: Session setting: deal landing lines out over this many partitions before parsing them.
+PARSE_PARTITIONS = "spark.salesmatch.parsePartitions"
+
+
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing table stored as Parquet, with its declared schema.
 
-    Parsing lines is CPU work per row. A large table is read as many splits
-    and parsed in parallel as it is. A small table that arrives as fewer
-    splits than ``min_partitions`` (default: the cluster's parallelism) is
-    spread by a hash of ``line_id`` first, so its parse still uses every
-    core; this shuffle only happens when the input is small, and hashing the
-    unique id keeps it even and repeatable.
+    Lines are parsed in the splits they are read in, without a shuffle. Files
+    with a single large row group cannot be split; for such deliveries, the
+    session setting ``spark.salesmatch.parsePartitions`` deals the lines out
+    by a hash of ``line_id`` first.
     """
     df = spark.read.schema(LANDING_SCHEMA).parquet(path)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want, "line_id")
-    return df
+    partitions = spark.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions), "line_id") if partitions else df
 
 
 def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
@@ -54,13 +54,10 @@ def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     time and ``line_id`` a hash of the file and line number, so it is stable
     across runs. Large files are read as many splits; a line's number is its
     position within its split plus the lines of the file's earlier splits.
-    Only one row per split is aggregated and ordered, never a whole file;
-    that table of splits is broadcast when its size check allows.
+    Only one row per split is aggregated and ordered, never a whole file.
     """
     from pyspark.sql import Window
 
-    from salesmatch.operators.joins import broadcast_if_small
-
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("src_file"),
@@ -80,7 +77,7 @@ def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
         "first_pos",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
     )
-    numbered = raw.join(broadcast_if_small(offsets), ["src_file", "block"]).withColumn(
+    numbered = raw.join(offsets, ["src_file", "block"]).withColumn(
         "line_no", (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("int")
     )
     return numbered.select(

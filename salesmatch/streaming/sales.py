@@ -1,8 +1,8 @@
 """Incremental ingestion of sale lines with Structured Streaming.
 
 Each micro-batch of landing rows is parsed once and split into typed sales
-and rejected lines. Both are written into a folder named after the batch id,
-replacing that folder: if a batch is replayed after a failure it rewrites
+and rejected lines. Both are written in one pass into a folder named after the
+batch id, replacing that folder: if a batch is replayed after a failure it rewrites
 the same folder, so every landing row ends up in exactly one place no matter
 how often the job stops and restarts.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmatch.operators.ingest import parse_sales
+from salesmatch.operators.staging import STATUS, StagedFeed, with_status
 from salesmatch.sources.feeds import LANDING_SCHEMA
 from salesmatch.sources.sinks import write_table
 from salesmatch.streaming.ticks import read_stream
@@ -22,8 +23,7 @@ BATCH_COLUMN = "batch_id"
 def run_sales_ingest_stream(
     spark: SparkSession,
     source: str,
-    sales_target: str,
-    rejected_target: str,
+    target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
@@ -31,18 +31,13 @@ def run_sales_ingest_stream(
 
     Files are taken oldest first, so lines are read in load order. The run
     processes what is available and stops; the next run resumes from
-    ``checkpoint``.
+    ``checkpoint``. :func:`read_appended` and :func:`read_rejected` read ``target``.
     """
     lines = read_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            parsed = parse_sales(batch)
-            write_table(parsed.accepted, f"{sales_target}/{BATCH_COLUMN}={batch_id}")
-            write_table(parsed.rejected, f"{rejected_target}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            batch.unpersist()
+        rows = with_status(parse_sales(batch))
+        write_table(rows, f"{target}/{BATCH_COLUMN}={batch_id}", partition_by=[STATUS])
 
     query = (
         lines.writeStream.foreachBatch(write_batch)
@@ -55,6 +50,16 @@ def run_sales_ingest_stream(
         raise query.exception()
 
 
+def _appended(spark: SparkSession, target: str) -> StagedFeed:
+    parsed = parse_sales(spark.createDataFrame([], LANDING_SCHEMA))
+    return StagedFeed(parsed.feed, target, parsed.columns, with_status(parsed).schema)
+
+
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
-    """All rows appended to ``target`` by the stream, without the batch id."""
-    return spark.read.parquet(target).drop(BATCH_COLUMN)
+    """All typed sales that the stream appended to ``target``."""
+    return _appended(spark, target).typed(spark)
+
+
+def read_rejected(spark: SparkSession, target: str) -> DataFrame:
+    """All lines that the stream rejected, with their reasons."""
+    return _appended(spark, target).rejected(spark)

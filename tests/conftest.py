@@ -38,6 +38,16 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins shuffle both sides, as they do when no side is small."""
+    from tests.helpers import settings
+
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, off):
+        yield
+
+
 def landing(spark: SparkSession, lines: list[str], src_file: str = "feed/test.csv", first_id: int = 1) -> DataFrame:
     """A landing table holding ``lines`` in order, one delivered file."""
     rows = [

@@ -8,10 +8,12 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from salesmatch.operators import discounts, ingest, report
+from salesmatch.operators import discounts, ingest, matching, report
 from salesmatch.plans.feeds import Feeds
-from salesmatch.sources.feeds import read_landing
+from salesmatch.sources.feeds import PARSE_PARTITIONS, read_landing
+from tests.helpers import settings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -66,37 +68,35 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
-def test_hot_sale_keys_are_split_at_run_time(spark, data_dir):
-    """Walk-in sales share one key; the semi join's partition for it is split.
+@pytest.mark.parametrize("join", [
+    lambda f: matching.matched_sales(f.sales.accepted, f.routed),
+    lambda f: matching.orphan_sales(f.sales.accepted, f.routed),
+    lambda f: matching.with_holders(f.sales.accepted, f.routed),
+], ids=["matched", "orphans", "holders"])
+def test_hot_sale_keys_are_split_at_run_time(spark, data_dir, no_broadcasts, join):
+    """Walk-in sales share one key; the join's partition for it is split.
 
-    Thresholds are lowered so that the small table counts as skewed; the
-    result must not change.
+    Thresholds are lowered so that the small table counts as skewed, and its
+    lines are dealt out, since a split needs several map tasks; the result must
+    not change.
     """
-    feeds = Feeds.in_folder(spark, os.path.join(data_dir, "sf0.01"), validate=False)
-    from salesmatch.operators import matching
-
-    def attached(df):
-        return sorted((r.line_id, r.n_sales, tuple(s.tx_id for s in r.sales)) for r in df.collect())
-
-    plain = attached(matching.attach_sales(feeds.routed, feeds.sales.accepted))
-    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
-    try:
-        for k, v in SKEW_CONF.items():
-            spark.conf.set(k, v)
-        df = matching.attach_sales(feeds.routed, feeds.sales.accepted)
-        split = attached(df)
-        plan = plan_of(df)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert "SortMergeJoin(skew=true)" in plan
+    folder = os.path.join(data_dir, "sf0.01")
+    plain = sorted(map(tuple, join(Feeds.in_folder(spark, folder, validate=False)).collect()))
+    with settings(spark, SKEW_CONF | {PARSE_PARTITIONS: "8"}):
+        df = join(Feeds.in_folder(spark, folder, validate=False))
+        split = sorted(map(tuple, df.collect()))
+        assert "SortMergeJoin(skew=true)" in final_plan_of(df)
     assert split == plain
+
+
+def test_flat_export_shuffles_sale_columns_once(feeds, no_broadcasts):
+    """With stores and currencies broadcast, only the join with customers moves whole sales."""
+    sales = feeds.sales.accepted.withColumn("store_name", F.lit("s")).withColumn("discount_pct", F.lit(1.0))
+    plan = report.report_flat_export(feeds.routed, sales)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    carrying = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "tx_id" in lines[i + 1]]
+    assert len(carrying) == 1

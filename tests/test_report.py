@@ -126,20 +126,6 @@ def test_views_answer_sql(spark, shop_feeds):
     assert [(r.region, r.n) for r in rows] == [("EU", 3), ("US", 4)]
 
 
-def test_report_without_broadcasts_is_the_same(shop_feeds):
-    f = shop_feeds
-
-    def rows(df):
-        return sorted(
-            (r.region, r.match_key, tuple(s.tx_id for s in r.sales), tuple(sorted(r.max_discount_by_store.items())))
-            for r in df.collect()
-        )
-
-    broadcast = rows(report.sales_report(f.routed, *f.report_sources))
-    shuffled = rows(report.sales_report(f.routed, *f.report_sources, max_broadcast_rows=0))
-    assert shuffled == broadcast
-
-
 def test_totals_from_combinations_equal_totals_from_sales(shop_feeds):
     from salesmatch.operators import lookups as lk
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from salesmatch.operators import ingest, windows
 from salesmatch.sources.ticks import TICK_SCHEMA
-from salesmatch.streaming.sales import read_appended, run_sales_ingest_stream
+from salesmatch.streaming.sales import read_appended, read_rejected, run_sales_ingest_stream
 from salesmatch.streaming.ticks import run_windowed_complete_stream, run_windowed_stream
 from tests.conftest import landing
 
@@ -87,13 +87,13 @@ def test_sales_ingest_stream_processes_each_line_once(spark, scratch):
     ]
     day2 = ["Cole, 54177, M3, bag, s2, x, 1.00, 0.00, SEK", ", , S, P, TX-3, 2, 3.5, 0, USD"]
     landing(spark, day1, "pos/day1.csv", 1).coalesce(1).write.mode("append").parquet(source)
-    args = (spark, source, f"{scratch}/typed", f"{scratch}/rejected", f"{scratch}/cp")
+    args = (spark, source, f"{scratch}/out", f"{scratch}/cp")
     run_sales_ingest_stream(*args, max_files_per_trigger=1)
     run_sales_ingest_stream(*args, max_files_per_trigger=1)
     landing(spark, day2, "pos/day2.csv", 10).coalesce(1).write.mode("append").parquet(source)
     run_sales_ingest_stream(*args, max_files_per_trigger=1)
-    typed = read_appended(spark, f"{scratch}/typed")
-    rejected = read_appended(spark, f"{scratch}/rejected")
+    typed = read_appended(spark, f"{scratch}/out")
+    rejected = read_rejected(spark, f"{scratch}/out")
     batch = ingest.parse_sales(spark.read.parquet(source))
     assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, batch.accepted.collect()))
     assert sorted(r.line_id for r in rejected.collect()) == [3, 10]
