@@ -9,6 +9,8 @@ execution splits partitions of very popular stores.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,9 @@ def price_sales(
     stores: DataFrame,
     discounts: DataFrame,
     validate: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Sales with ``store_name``, ``discount_pct`` and the ``priced`` flag.
+    """Sales with ``store_name``, ``discount_pct``, the ``priced`` flag and the columns ``keep``.
 
     Both lookups are left joins, so every sale is kept; a miss gives null.
     """
@@ -46,7 +49,7 @@ def price_sales(
     out = sales.join(names, "store_id", "left").join(rates, "currency_code", "left")
     priced = F.col("store_name").isNotNull() & F.col("discount_pct").isNotNull()
     return out.select(
-        "line_id", *SALE_FIELDS, "match_key", "store_name", "discount_pct", priced.alias("priced")
+        "line_id", *SALE_FIELDS, "match_key", "store_name", "discount_pct", priced.alias("priced"), *keep
     )
 
 

@@ -8,6 +8,8 @@ tables or run a stream) write into a new folder under the shared work folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,11 @@ from salesmatch.operators import (
     matching,
     quality,
     report,
+    sales_figures,
     windows,
 )
 from salesmatch.operators.staging import StagedFeed, stage_feed
+from salesmatch.plans.daily_report import run_daily_report
 from salesmatch.plans.feeds import Feeds, checked_feeds
 from salesmatch.plans.report_job import folder_sources, read_report, run_sales_report_job
 from salesmatch.plans.window_job import run_windowed_count_job
@@ -40,6 +44,7 @@ from salesmatch.streaming.sales import read_appended, run_sales_ingest_stream
 from salesmatch.streaming.ticks import run_windowed_complete_stream, run_windowed_stream
 
 TICKS = "tick_events"
+TILL_FEED = "till_feed"
 
 
 def _table(folder: str, name: str) -> str:
@@ -284,6 +289,24 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return report.run_metrics(f.customers.accepted, f.routed)
 
 
+def report_by_business_day(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+    """The report per business day of the sale and till files, for one day or all, written and read back."""
+    feeds = Feeds.in_folder(spark, folder, validate=False)
+    return run_daily_report(feeds, [_table(folder, TILL_FEED)], work_dir(spark, "report_by_business_day"), day)
+
+
+def vendor_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, sales, units and amounts per region, store name and currency."""
+    f = Feeds.in_folder(spark, folder)
+    return sales_figures.vendor_sales_report(f.routed, *f.report_sources)
+
+
+def orphan_sale_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that orphan sales would match if phone punctuation and name case were ignored."""
+    f = Feeds.in_folder(spark, folder)
+    return sales_figures.orphan_sale_candidates(f.sales.accepted, f.routed)
+
+
 # -- ticks ----------------------------------------------------------------------
 
 
