@@ -21,7 +21,8 @@ from salesmatch.llm.tables import staged, table
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the weighted quality rules keep."""
-    return judge_quality(docs).where("kept").select(docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    return judge_quality(docs.select("text", rest)).where("kept").select("text", "rest.*").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,11 +35,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Texts without passages of 100 bytes that occur earlier; a text with nothing left goes.
 
     A character that the cut leaves incomplete goes with it, and ``n_chars`` is counted anew.
+    Of repeated rows, short ones stay and longer ones count as repeats.
     """
     cut = remove_repeats(docs).where("n_bytes = 0 or n_bytes > n_removed")
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string"))
-    left = docs.drop("text", "n_chars").join(cut.select("doc_id", text.alias("text")), "doc_id")
+    left = docs.drop("text", "n_chars").dropDuplicates(["doc_id"]).join(cut.select("doc_id", text.alias("text")), "doc_id")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
