@@ -68,7 +68,7 @@ def mix_sources(
     """
     rows = staged(
         docs.select(
-            *[c for c in keep if c not in ("n_tokens", "epoch", "position")],
+            F.struct(*[c for c in keep if c not in ("n_tokens", "epoch", "position")]).alias("_row"),
             F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"),
             F.coalesce(tokens, F.lit(0)).cast("long").alias("n_tokens"),
             F.xxhash64(F.col(doc_id), F.lit(seed)).alias("_order"),
@@ -109,9 +109,7 @@ def mix_sources(
     )
     at = (F.col("epoch") + (F.col("turn") - 1 + F.pmod("_order", F.lit(1 << 20)) / (1 << 20)) / F.col("n_blocks")) / F.ceil("passes")
     copies = F.expr("if(floor(passes) + more > 0, sequence(0, cast(floor(passes) + more - 1 as int)), array())")
-    return taken.withColumn("epoch", F.explode(copies)).select(
-        *[c for c in keep if c not in ("n_tokens", "epoch", "position")], "n_tokens", "epoch", at.alias("position")
-    )
+    return taken.withColumn("epoch", F.explode(copies)).select("_row.*", "n_tokens", "epoch", at.alias("position"))
 
 
 def count_tokens(text: str = "text") -> Column:
