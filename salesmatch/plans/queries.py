@@ -41,6 +41,7 @@ from salesmatch.sources.feeds import read_landing
 from salesmatch.sources.sinks import read_table, write_table
 from salesmatch.sources.ticks import read_ticks
 from salesmatch.streaming.sales import read_appended, run_sales_ingest_stream
+from salesmatch.streaming.schedule import replay_schedule
 from salesmatch.streaming.ticks import run_windowed_complete_stream, run_windowed_stream
 
 TICKS = "tick_events"
@@ -374,6 +375,11 @@ def windowed_count_complete_stream(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(f"{base}/windows")
 
 
+def scheduled_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly streaming runs that count ticks per second, and what each run read, dropped and closed."""
+    return replay_schedule(spark, _ticks(spark, folder), work_dir(spark, "scheduled_tick_counts"))
+
+
 def sales_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the sale lines into appended typed sales and rejected lines."""
     base = work_dir(spark, "sales_ingest_stream")

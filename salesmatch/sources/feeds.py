@@ -47,12 +47,12 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return df.repartition(int(partitions), "line_id") if partitions else df
 
 
-def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
+def lines_from_text(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
     """Land delimited text files as a landing table.
 
     Each text line becomes a row; ``loaded_at`` is the file's modification
-    time and ``line_id`` a hash of the file and line number, so it is stable
-    across runs. Large files are read as many splits; a line's number is its
+    time. ``line_id`` is unique and rises from ``first_id`` with gaps; to append
+    a later delivery, pass one more than the table's largest id. Large files are read as many splits; a line's number is its
     position within its split plus the lines of the file's earlier splits.
     Only one row per split is aggregated and ordered, never a whole file.
     """
@@ -81,7 +81,7 @@ def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
         "line_no", (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("int")
     )
     return numbered.select(
-        F.xxhash64("src_file", "line_no").alias("line_id"),
+        (F.col("pos") + F.lit(first_id)).alias("line_id"),
         "src_file",
         "line_no",
         "line",

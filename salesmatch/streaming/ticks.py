@@ -48,7 +48,8 @@ def read_stream(
     return reader.parquet(stream_path(path))
 
 
-def _run_available(query_builder) -> None:
+def run_available(query_builder) -> None:
+    """Run a stream over what is available, then stop; a failure is raised."""
     query = query_builder.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -80,7 +81,7 @@ def run_windowed_stream(
         write_table(per_window(batch.where(on_time(batch, length, lateness)), length), f"{parts}/batch_id={batch_id}")
 
     ticks = read_stream(spark, source, TICK_SCHEMA, max_files_per_trigger)
-    _run_available(
+    run_available(
         ticks.writeStream.foreachBatch(add_batch).option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
     )
     made = spark.read.schema("window_start timestamp, window_end timestamp, value long").parquet(parts)
@@ -115,7 +116,7 @@ def run_windowed_complete_stream(
     def replace(batch: DataFrame, epoch: int) -> None:
         write_table(batch, target, mode="overwrite")
 
-    _run_available(
+    run_available(
         counts.writeStream.outputMode("complete")
         .foreachBatch(replace)
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
@@ -124,6 +125,7 @@ def run_windowed_complete_stream(
 
 __all__ = [
     "read_stream",
+    "run_available",
     "run_windowed_complete_stream",
     "run_windowed_stream",
     "running_window_counts",
