@@ -5,7 +5,9 @@ substrings in it. Equal windows have equal fingerprints, and neighbouring window
 mostly share one, so a text splits into runs of windows with one fingerprint. Runs
 whose fingerprint occurs once in the corpus cannot repeat. The others meet by
 fingerprint; a suffix array over their text sorts equal windows next to each other,
-and all but the earliest window of each group of equal ones are removed.
+and all but the earliest window of each group of equal ones are removed. Where too many
+different runs share a fingerprint, as at the edges of a passage that many documents
+hold, their windows meet one by one instead, each by its own hash.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ from salesmatch.llm.tokens import pieces, running_hash, span_hash
 GRAM = 20
 #: Bytes of text, about, that one suffix array sorts.
 CELL_BYTES = 2 << 20
+#: Different runs with one fingerprint that are compared together; larger groups are split by window.
+MOST_RUNS = 8192
+
+RUNS = "block long, row long, doc_id long, start long, n long, value long, periodic boolean, many boolean, run binary"
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -133,6 +139,84 @@ def _ordered(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def _cells(runs: DataFrame) -> int:
+    return max(1, -(-(runs.agg(F.sum(F.octet_length("run"))).first()[0] or 0) // CELL_BYTES))
+
+
+def split_groups(runs: DataFrame, n_blocks: int, length: int, most: int) -> DataFrame:
+    """``runs`` with at most ``most`` different texts for one ``value``, whatever the corpus repeats.
+
+    Rows marked ``many`` may belong to larger groups. Equal ones meet by their text, and
+    all but the first lose it: they repeat as a whole. Groups that are still too large
+    become single windows whose value is their own hash. Windows that occur once are
+    left out, and a block sends each of the others once.
+    """
+    if runs.where("many").isEmpty():
+        return runs
+
+    def earliest(same: pa.Table) -> pa.Table:
+        same = same.sort_by([(c, "ascending") for c in ("doc_id", "block", "row", "start")])
+        seen: set[bytes] = set()
+        left = [None if t in seen else seen.add(t) or t for t in same["run"].to_pylist()]
+        return same.set_column(same.schema.get_field_index("run"), "run", pa.array(left, pa.binary()))
+
+    def windows_of(runs: pa.Table) -> tuple[np.ndarray, ...]:
+        """Text of all runs, and per window its place there, run, offset in the run and hash."""
+        own = runs["run"].to_pylist()
+        text = np.frombuffer(b"".join(own), np.uint8)
+        sizes = np.array([len(t) for t in own], np.int64)
+        n = sizes - length + 1
+        run = np.repeat(np.arange(len(own)), n)
+        offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        at = (np.cumsum(sizes) - sizes)[run] + offset
+        return text, at, run, offset, span_hash(running_hash(text), at, at + length)
+
+    def count(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(windows_of(runs)[-1], return_counts=True)
+
+    def split(runs: pa.Table, answers: pa.Table) -> pa.Table:
+        runs = runs.sort_by([("row", "ascending"), ("start", "ascending")])
+        text, at, run, offset, value = windows_of(runs)
+        _, first, where = np.unique(value, return_index=True, return_inverse=True)
+        shared = np.flatnonzero(totals_of(answers)[where] > 1)
+        first = first[where][shared]
+        at, run, offset, value, earlier = at[shared], run[shared], offset[shared], value[shared], at[first]
+        carries = at == earlier
+        windows = np.lib.stride_tricks.sliding_window_view(text, length) if len(text) else text
+        for a in range(0, len(at), 1 << 17):
+            part = slice(a, a + (1 << 17))
+            carries[part] |= (windows[at[part]] != windows[earlier[part]]).any(axis=1)
+        # Neighbouring windows that the block holds earlier make one row without text.
+        new = np.ones(len(at), bool)
+        new[1:] = carries[1:] | carries[:-1] | (run[1:] != run[:-1]) | (offset[1:] != offset[:-1] + 1)
+        starts = np.flatnonzero(new)
+        whole = text.tobytes()
+        found = runs.select(["block", "row", "doc_id", "start"]).take(run[starts])
+        return pa.table(
+            {
+                "block": found["block"],
+                "row": found["row"],
+                "doc_id": found["doc_id"],
+                "start": found["start"].to_numpy() + offset[starts],
+                "n": np.diff(np.append(starts, len(at))),
+                "value": value[starts].view(np.int64),
+                "periodic": np.zeros(len(starts), bool),
+                "many": np.ones(len(starts), bool),
+                "run": pa.array([whole[i : i + length] if c else None for i, c in zip(at[starts].tolist(), carries[starts].tolist())], pa.binary()),
+            }
+        )
+
+    many = runs.where("many and run is not null")
+    met = staged(many.groupBy(F.pmod(F.xxhash64("run"), F.lit(_cells(many)))).applyInArrow(earliest, RUNS), "different_runs")
+    different = met.where("run is not null")
+    large = staged(different.groupBy("value").count().where(F.col("count") > most).select("value"), "large_groups")
+    too_many = different.join(F.broadcast(large), "value", "left_semi").select(runs.columns)
+    answers = corpus_counts(too_many, n_blocks, count, "window_counts").groupBy("block")
+    windows = staged(too_many.groupBy("block").cogroup(answers).applyInArrow(split, RUNS), "shared_windows")
+    few = different.join(F.broadcast(large), "value", "left_anti").select(runs.columns)
+    return runs.where("not many or run is null").unionAll(met.where("run is null")).unionAll(few).unionAll(windows)
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row; ``kept`` is the text that stays, as bytes.
 
@@ -144,7 +228,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     if length < 2 * GRAM:
         raise ValueError(f"passages need {2 * GRAM} bytes or more")
-    n_blocks = block_count(docs, text)
+    n_blocks, most = block_count(docs, text), MOST_RUNS
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     blocks = packed(source, F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
 
@@ -158,7 +242,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         block = _ordered(block)
         row, start, n, value, digest, periodic = _runs(block, length)
         keys, where = np.unique(value, return_inverse=True)
-        often = np.flatnonzero(totals_of(answers)[where] > 1)
+        totals = totals_of(answers)[where]
+        often = np.flatnonzero(totals > 1)
         _, first = np.unique(digest[often], return_index=True)
         carries = np.zeros(len(often), bool)
         carries[first] = True
@@ -178,6 +263,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 "n": n[often],
                 "value": value[often].view(np.int64),
                 "periodic": pa.array(periodic[often]),
+                "many": pa.array(totals[often] > most),
                 "run": pa.array(run_texts, pa.binary()),
             }
         )
@@ -222,15 +308,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     answers = corpus_counts(blocks, n_blocks, count, "fingerprint_counts").groupBy("block")
     runs = staged(
-        blocks.groupBy("block").cogroup(answers).applyInArrow(
-            meet, "block long, row long, doc_id long, start long, n long, value long, periodic boolean, run binary"
-        ),
+        blocks.groupBy("block").cogroup(answers).applyInArrow(meet, RUNS),
         "repeated_runs",
     )
-    n_cells = max(1, -(-(runs.agg(F.sum(F.octet_length("run"))).first()[0] or 0) // CELL_BYTES))
+    runs = split_groups(runs, n_blocks, length, most)
     span = "block long, row long, start long, end long"
     compared = (
-        runs.where("run is not null").groupBy(F.pmod(F.xxhash64("value"), F.lit(n_cells))).applyInArrow(compare, span)
+        runs.where("run is not null").groupBy(F.pmod(F.xxhash64("value"), F.lit(_cells(runs)))).applyInArrow(compare, span)
     )
     known = runs.where("run is null").select("block", "row", "start", F.expr(f"start + n + {length - 1}").alias("end"))
     spans = compared.unionAll(known).groupBy("block")

@@ -106,6 +106,20 @@ def test_repeated_passages_equal_a_scan_of_all_windows(docs):
     assert found == want
 
 
+def test_a_passage_in_many_documents_makes_no_large_group(spark, monkeypatch):
+    passage = prose(70, 60)
+    rows = [(i, f"{prose(400 + i, 30)} {passage} {prose(800 + i, 30)}") for i in range(60)] + [(None, passage), (3, passage * 3)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = lambda: sorted(map(str, repeated_spans.remove_repeats(frame).collect()))
+    whole, groups, split = removed(), [], repeated_spans.split_groups
+    monkeypatch.setattr(repeated_spans, "MOST_RUNS", 8)
+    monkeypatch.setattr(repeated_spans, "block_count", lambda *_: 3)
+    monkeypatch.setattr(repeated_spans, "split_groups", lambda *a: groups.append(split(*a)) or groups[-1])
+    assert removed() == whole
+    sizes = groups[0].where("run is not null").select("value", "run").distinct().groupBy("value").count()
+    assert max(r["count"] for r in sizes.collect()) <= 8
+
+
 def test_rule_counts_and_verdicts(docs):
     rows = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
     for i, t in texts():
