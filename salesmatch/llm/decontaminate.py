@@ -4,7 +4,8 @@ Distances count inserted, deleted and replaced words. A CGK random walk (a word
 copied, and a shared random bit per step and word says whether to move on) turns
 edit distance into Hamming distance between strings of equal length; sampling a few
 positions of several such strings makes near items collide in a hash table. Windows
-of an item's size meet the item there, and an exact edit distance confirms a hit.
+of an item's size meet the item there, and an exact edit distance to the text around
+the window confirms a hit: an edited item may be longer or shorter than the original.
 Windows are taken only where a document holds enough of the item's three-word runs,
 which every window within the allowed distance must (each edit breaks three at most).
 """
@@ -32,18 +33,28 @@ PASS_WORDS = 2_000_000
 SCHEMA = "item_id long, first_word long, n_item_words long, edits long"
 
 
-def edit_distance(a: Sequence[int], b: Sequence[int], most: int) -> int:
-    """Word edit distance, or ``most + 1`` when it is larger."""
-    if abs(len(a) - len(b)) > most:
-        return most + 1
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        before, row[0] = row[0], i
-        for j in range(1, len(b) + 1):
-            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != b[j - 1]))
-        if min(row) > most:
-            return most + 1
-    return min(row[-1], most + 1)
+def nearest_part(item: Sequence[int], text: Sequence[int], most: int) -> tuple[int, int] | None:
+    """(word edit distance, start) of the part of ``text`` nearest to ``item``, the first of equals.
+
+    None when every part is more than ``most`` edits away.
+    """
+    edit = len(text) + 1  # a cell holds edits * edit + start, so the least is the nearest and then the first
+    row = list(range(edit))
+    for x in item:
+        before = row[0]
+        left = row[0] = before + edit
+        for j, y in enumerate(text, 1):
+            above = row[j]
+            best = before if x == y else before + edit
+            if above + edit < best:
+                best = above + edit
+            if left + edit < best:
+                best = left + edit
+            before, left = above, best
+            row[j] = best
+        if min(row) >= (most + 1) * edit:
+            return None
+    return divmod(min(row), edit)
 
 
 class WalkHashes:
@@ -122,20 +133,22 @@ class ItemFinder:
             yield from ((number, s) for s in sorted(counts))
 
     def find(self, text: bytes | None) -> list[tuple[int, int, int, int]]:
-        """(item_id, first word, item words, edits) of the nearest window of each item found."""
+        """(item_id, first word, item words, edits) of the nearest part of the text for each item found."""
         known = self.ids.get
         ids = np.array([known(w, -1) for w in split_words(text or b"")], np.int64)
         best: dict[int, tuple[int, int]] = {}
         for number, start in self.windows(ids):
             _, coded, edits, _ = self.items[number]
-            size, start = len(coded), max(0, start)
+            size = len(coded)
             if best.get(number, (edits + 1,))[0] == 0:
                 continue
-            window = ids[start : start + size].tolist()
+            window = ids[max(0, start) : max(0, start) + size].tolist()
             if any(number in self.table.get((size, key), ()) for key in self.hashes(window, size)):
-                distance = edit_distance(coded, window, edits)
-                if distance <= edits:
-                    best[number] = min(best.get(number, (distance, start)), (distance, start))
+                low = max(0, start - edits)
+                near = nearest_part(coded, ids[low : start + size + edits].tolist(), edits)
+                if near:
+                    near = near[0], low + near[1]
+                    best[number] = min(best.get(number, near), near)
         return [(self.items[n][0], start, len(self.items[n][1]), distance) for n, (distance, start) in sorted(best.items())]
 
 

@@ -162,6 +162,19 @@ def test_license_labels(spark):
 def test_classifier_ranks_unseen_documents(spark):
     good = [(i, prose(100 + i, 60)) for i in range(60)]
     bad = [(100 + i, prose(300 + i, 60).replace(" ", "*** ")) for i in range(30)]
+def test_benchmark_items_may_gain_or_lose_all_allowed_words():
+    for size, edits in ((8, 1), (13, 1), (16, 2), (40, 6)):
+        item = [f"w{i}".encode() for i in range(size)]
+        finder = decontaminate.ItemFinder([(7, item)], edit_share=0.15, recall=0.99)
+        places = [size * (i + 1) // (edits + 2) for i in range(edits + 1)]
+        for n in (edits, edits + 1):
+            shorter = [w for i, w in enumerate(item) if i not in places[:n]]
+            longer = [x for i, w in enumerate(item) for x in ([b"new", w] if i in places[:n] else [w])]
+            for words in (shorter, longer):
+                found = finder.find(b" ".join([b"before"] * 20 + words + [b"after"] * 20))
+                assert found == ([(7, 20, size, n)] if n == edits else [])
+
+
     frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
     model = quality_classifier.train(frame(good[:40] + bad[:20]), frame(good[:40]), prior=0.66)
     scored = {r.doc_id: r.score for r in quality_classifier.score_quality(frame(good[40:] + bad[20:] + [(999, None)]), model).collect()}
