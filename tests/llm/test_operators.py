@@ -208,3 +208,13 @@ def test_mix_meets_the_target(spark):
     share = tokens["small"] / (tokens["small"] + tokens["big"])
     assert abs(share - 0.316) < 0.01  # the share at which two sources have 0.9 of the largest entropy
     assert abs(tokens["small"] + tokens["big"] - 200_000) <= 200
+def test_class_names_never_remove_the_article():
+    text = "<p>text</p>"
+    for name in ("content has-sidebar", "no-sidebar", "content-sidebar-wrap", "sidebar", "page social"):
+        assert html_text.page_blocks(f"<div class='{name}'><div>{text}</div></div>")[1] == ([] if name in ("sidebar", "page social") else ["text"])
+        assert html_text.page_blocks(f"<div class='{name}'><article>{text}</article></div>")[0] == ["text"]
+        assert html_text.page_blocks(f"<article class='{name}' id='comments'>{text}</article>")[0] == ["text"]
+    page = "<main><div class='widget'>lead<article>{}<div class='ad'>buy</div><ol class='comments'><article>me too</article></ol></article></div><p>a <i class='ad'>b</i> c</main>"
+    assert html_text.page_blocks(page.format(text)) == (["lead", "text", "a c"], [])
+
+
