@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmatch.llm.decontaminate import find_items
 from salesmatch.llm.mixing import count_tokens, mix_sources
 from salesmatch.llm.near_duplicates import near_duplicates
-from salesmatch.llm.quality_rules import judge_quality
+from salesmatch.llm.quality_rules import default_rules, judge_quality
 from salesmatch.llm.repeated_spans import remove_repeats
 from salesmatch.llm.tables import staged, table
 
@@ -22,7 +22,8 @@ from salesmatch.llm.tables import staged, table
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the weighted quality rules keep."""
     rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
-    return judge_quality(docs.select("text", rest)).where("kept").select("text", "rest.*").select(docs.columns)
+    rules = default_rules(F.col("rest.lang") if "lang" in docs.columns else None)
+    return judge_quality(docs.select("text", rest), rules=rules).where("kept").select("text", "rest.*").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

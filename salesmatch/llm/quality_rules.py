@@ -23,7 +23,9 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts", "n_function_words")
 
-#: Frequent function words of English, German, French and Spanish; running prose is full of them.
+#: Languages whose function words are known.
+LANGUAGES = ("en", "de", "fr", "es")
+#: Frequent function words of these languages; running prose is full of them.
 FUNCTION_WORDS = (
     "the of and to in a is that it was for on with he be by as are this from",
     "der die das und ist in den von zu mit auf für im nicht ein eine als auch es dem",
@@ -126,9 +128,16 @@ def _bad(when: str) -> Column:
     return F.when(F.expr(when), -1).otherwise(0)
 
 
-def default_rules() -> dict[str, Column]:
-    """One vote per rule, from the counts of a text with at least one word."""
-    prose = F.when(F.expr("n_function_words >= 0.1 * n_words"), 1).when(F.expr("n_function_words < 0.05 * n_words"), -1)
+def default_rules(language: Column | None = None) -> dict[str, Column]:
+    """One vote per rule, from the counts of a text with at least one word.
+
+    Missing function words count against a text only if ``language``, its language
+    code, is one of :data:`LANGUAGES`: prose in any other language has none of them.
+    """
+    prose = F.when(F.expr("n_function_words >= 0.1 * n_words"), 1)
+    if language is not None:
+        known = F.lower(F.regexp_extract(language, "^[A-Za-z]+", 0)).isin(*LANGUAGES)
+        prose = prose.when(F.expr("n_function_words < 0.05 * n_words") & known, -1)
     return {
         "function_words": prose.otherwise(0),
         "symbols": _bad("n_symbols > 0.1 * n_words"),
@@ -197,6 +206,6 @@ def judge_quality(docs: DataFrame, text: str = "text", threshold: float = 0.5, r
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Keep or reject every document by the weighted quality rules."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    judged = judge_quality(docs)
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    judged = judge_quality(docs, rules=default_rules(F.col("lang")))
     return judged.select("doc_id", *COUNTS[:5], "base_failed", "kept", "quality")

@@ -133,6 +133,16 @@ def test_rule_counts_and_verdicts(docs):
     assert rows[1].kept and not rows[6].kept and not rows[10].kept
 
 
+def test_function_words_judge_only_languages_they_belong_to(spark):
+    letters = str.maketrans("abdefghiklmnoprstuv", "абдефгхиклмнопрстув")
+    text = " ".join(w for w in prose(21, 300).split() if len(w) > 3)
+    rows = [(1, text.translate(letters), "ru"), (2, text, "pl"), (3, text, None), (4, text, "en"), (5, text, "de-AT"), (6, prose(22, 200), "en")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality_rules.judge_quality(frame, rules=quality_rules.default_rules(frame["lang"])).collect()
+    assert {r.doc_id: r.kept for r in judged} == {1: True, 2: True, 3: True, 4: False, 5: False, 6: True}
+    assert all(r.kept for r in quality_rules.judge_quality(frame.drop("lang")).collect())
+
+
 def test_urls_get_the_longest_rule(spark):
     urls = ["http://www.example.com/en/1?x", "https://a.EXAMPLE.com/en/2", "http://b.com/", "http://b.com", "http://x.net/es/1", "http://notexample.com.org/en/", None, "no scheme", "http://x.net/es"]
     rows = spark.createDataFrame([(u, "old") for u in urls], "url string, rule string")
@@ -152,16 +162,6 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert {(r.doc_id, r.item_id, r.edits == 0) for r in found} == {(1, 7, True), (2, 7, False)}
 
 
-def test_license_labels(spark):
-    rows = [(1, "x. Released under the MIT License."), (2, "Licensed under CC BY-NC 4.0."), (3, None), (4, "the mit and license")]
-    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert [(found[i].n_base, found[i].base_labels, found[i].labels) for i in (1, 2, 3, 4)] == [(1, "mit", "mit"), (0, "", "cc-by-nc"), (0, "", ""), (0, "", "")]
-    assert found[1].first_word == 4 and found[3].first_word is None
-
-
-def test_classifier_ranks_unseen_documents(spark):
-    good = [(i, prose(100 + i, 60)) for i in range(60)]
-    bad = [(100 + i, prose(300 + i, 60).replace(" ", "*** ")) for i in range(30)]
 def test_benchmark_items_may_gain_or_lose_all_allowed_words():
     for size, edits in ((8, 1), (13, 1), (16, 2), (40, 6)):
         item = [f"w{i}".encode() for i in range(size)]
@@ -175,6 +175,16 @@ def test_benchmark_items_may_gain_or_lose_all_allowed_words():
                 assert found == ([(7, 20, size, n)] if n == edits else [])
 
 
+def test_license_labels(spark):
+    rows = [(1, "x. Released under the MIT License."), (2, "Licensed under CC BY-NC 4.0."), (3, None), (4, "the mit and license")]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(found[i].n_base, found[i].base_labels, found[i].labels) for i in (1, 2, 3, 4)] == [(1, "mit", "mit"), (0, "", "cc-by-nc"), (0, "", ""), (0, "", "")]
+    assert found[1].first_word == 4 and found[3].first_word is None
+
+
+def test_classifier_ranks_unseen_documents(spark):
+    good = [(i, prose(100 + i, 60)) for i in range(60)]
+    bad = [(100 + i, prose(300 + i, 60).replace(" ", "*** ")) for i in range(30)]
     frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
     model = quality_classifier.train(frame(good[:40] + bad[:20]), frame(good[:40]), prior=0.66)
     scored = {r.doc_id: r.score for r in quality_classifier.score_quality(frame(good[40:] + bad[20:] + [(999, None)]), model).collect()}
@@ -200,14 +210,6 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in found} == {1: "A & b\none two\nthree", 2: "first", 3: "second", 4: ""}
 
 
-def test_mix_meets_the_target(spark):
-    rows = [(i, "big" if i % 10 else "small", 100) for i in range(2000)] + [(5000, None, 0)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
-    mixed = mixing.mix_sources(docs, docs["n"], ["doc_id", "source"], target_entropy=0.9).groupBy("source").sum("n_tokens").collect()
-    tokens = {r[0]: r[1] for r in mixed}
-    share = tokens["small"] / (tokens["small"] + tokens["big"])
-    assert abs(share - 0.316) < 0.01  # the share at which two sources have 0.9 of the largest entropy
-    assert abs(tokens["small"] + tokens["big"] - 200_000) <= 200
 def test_class_names_never_remove_the_article():
     text = "<p>text</p>"
     for name in ("content has-sidebar", "no-sidebar", "content-sidebar-wrap", "sidebar", "page social"):
@@ -218,3 +220,11 @@ def test_class_names_never_remove_the_article():
     assert html_text.page_blocks(page.format(text)) == (["lead", "text", "a c"], [])
 
 
+def test_mix_meets_the_target(spark):
+    rows = [(i, "big" if i % 10 else "small", 100) for i in range(2000)] + [(5000, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
+    mixed = mixing.mix_sources(docs, docs["n"], ["doc_id", "source"], target_entropy=0.9).groupBy("source").sum("n_tokens").collect()
+    tokens = {r[0]: r[1] for r in mixed}
+    share = tokens["small"] / (tokens["small"] + tokens["big"])
+    assert abs(share - 0.316) < 0.01  # the share at which two sources have 0.9 of the largest entropy
+    assert abs(tokens["small"] + tokens["big"] - 200_000) <= 200
