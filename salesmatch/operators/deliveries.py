@@ -13,11 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmatch.operators.sales_figures import SQL_BUSINESS_DAY, business_day
 from salesmatch.session import ensure_checkpoint_dir
 
-# Business day in a delivered file's name, e.g. ``pos/sales_20261012_030007.csv``.
-BUSINESS_DAY_IN_NAME = r"_(\d{8})_\d{6}\.[^/]*$"
-
 
 def repeated_lines(landing: DataFrame) -> DataFrame:
     """Line texts landed more than once, with how often, in how many files and when.
@@ -71,13 +69,12 @@ def late_files(landing: DataFrame) -> DataFrame:
 
     ``business_day`` comes from the file name; ``latest_day_before`` is the
     latest business day among files loaded earlier, and ``days_late`` how
-    many days it is ahead of this file's day.
+    many days it is ahead of this file's day. A file without a day in its name is never late.
     """
     files = landing.groupBy("src_file").agg(
         F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("lines")
     )
-    day = F.to_date(F.regexp_extract("src_file", BUSINESS_DAY_IN_NAME, 1), "yyyyMMdd")
-    dated = files.select("src_file", day.alias("business_day"), "loaded_at", "lines")
+    dated = files.select("src_file", business_day(F.col("src_file")).alias("business_day"), "loaded_at", "lines")
     dated = dated.withColumn("load_day", F.to_date("loaded_at"))
     before = (Window.unboundedPreceding, -1)
     days = dated.groupBy("load_day").agg(F.max("business_day").alias("latest")).select(
@@ -107,10 +104,10 @@ SELECT line, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT src_fil
        min(line_id) AS first_line_id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
 FROM sale_feed GROUP BY line HAVING count(*) > 1"""
 
-LATE_SALE_FILES_SQL = r"""
+LATE_SALE_FILES_SQL = f"""
 WITH files AS (
   SELECT src_file, min(loaded_at) AS loaded_at, count(*) AS lines,
-         CAST(strptime(regexp_extract(src_file, '_(\d{8})_\d{6}\.[^/]*$', 1), '%Y%m%d') AS DATE) AS business_day
+         {SQL_BUSINESS_DAY} AS business_day
   FROM sale_feed GROUP BY src_file
 ),
 ranked AS (

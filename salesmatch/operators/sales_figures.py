@@ -97,6 +97,11 @@ def dated_sales(parsed: Parsed) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect), for tests.
 
+SQL_BUSINESS_DAY = (
+    "CAST(try_strptime(regexp_extract(regexp_extract(src_file, '[^/]*$'),"
+    " '(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)', 1), '%Y%m%d') AS DATE)"
+)
+
 VENDOR_SALES_REPORT_SQL = f"""WITH {SQL_ROUTED}, {SQL_PRICED},
 pairs AS (
   SELECT r.region, r.line_id AS customer, p.*, p.quantity * CAST(p.price AS DOUBLE) AS amount

@@ -42,7 +42,12 @@ from salesmatch.sources.sinks import read_table, write_table
 from salesmatch.sources.ticks import read_ticks
 from salesmatch.streaming.sales import read_appended, run_sales_ingest_stream
 from salesmatch.streaming.schedule import replay_schedule
-from salesmatch.streaming.ticks import run_windowed_complete_stream, run_windowed_stream
+from salesmatch.streaming.ticks import (
+    end_windowed_stream,
+    read_windows,
+    run_windowed_complete_stream,
+    run_windowed_stream,
+)
 
 TICKS = "tick_events"
 TILL_FEED = "till_feed"
@@ -353,7 +358,8 @@ def windowed_count_job(spark: SparkSession, folder: str, length: str = "1 second
 def _stream_windows(spark: SparkSession, folder: str, name: str, agg: str) -> DataFrame:
     base = work_dir(spark, name)
     run_windowed_stream(spark, _table(folder, TICKS), f"{base}/windows", f"{base}/checkpoint", agg)
-    return spark.read.parquet(f"{base}/windows")
+    end_windowed_stream(spark, f"{base}/windows", f"{base}/checkpoint")
+    return read_windows(spark, f"{base}/windows")
 
 
 def windowed_count_stream(spark: SparkSession, folder: str) -> DataFrame:

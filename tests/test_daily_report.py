@@ -43,3 +43,18 @@ def test_one_day_is_replaced_alone(spark, scratch):
     again = run_daily_report(feeds, [till("second", 903, 904)], f"{scratch}/out", tuesday)
     assert tills(again) == {(monday, "s901"), (tuesday, "s904")}
     assert again.where("business_day IS NULL").count() == undated
+
+
+def test_a_rerun_empties_a_day_whose_sales_were_withdrawn(spark, scratch):
+    feeds = write_feeds(spark, fixtures.shop_day(), f"{scratch}/in", validate=False)
+    line = "Yildiz, 01482210, H7, tea, s901, 3, 2.25, 0.00, GBP"
+    files = {"both": ["till/a_20261012_1.csv", "till/a_20261013_1.csv"], "monday": ["till/a_20261012_1.csv"], "none": []}
+    for name, sent in files.items():
+        rows = landing(spark, [line] * len(sent)).drop("src_file")
+        named = spark.createDataFrame([(i + 1, f) for i, f in enumerate(sent)], "line_id long, src_file string")
+        rows.join(named, "line_id").select("line_id", "src_file", "line_no", "line", "loaded_at").write.parquet(f"{scratch}/{name}")
+    monday, tuesday = dt.date(2026, 10, 12), dt.date(2026, 10, 13)
+    days = lambda df: {r.business_day for r in df.select("business_day").distinct().collect()} - {None}
+    assert days(run_daily_report(feeds, [f"{scratch}/both"], f"{scratch}/out")) == {monday, tuesday}
+    assert days(run_daily_report(feeds, [f"{scratch}/monday"], f"{scratch}/out", tuesday)) == {monday}
+    assert days(run_daily_report(feeds, [f"{scratch}/none"], f"{scratch}/out")) == set()

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from salesmatch.operators import ingest, windows
 from salesmatch.sources.ticks import TICK_SCHEMA
 from salesmatch.streaming.sales import read_appended, read_rejected, run_sales_ingest_stream
-from salesmatch.streaming.ticks import run_windowed_complete_stream, run_windowed_stream
+from salesmatch.streaming.ticks import (
+    end_windowed_stream,
+    read_windows,
+    run_windowed_complete_stream,
+    run_windowed_stream,
+)
 from tests.conftest import landing
 
 T0 = dt.datetime(2026, 11, 16, 0, 0, 0)
@@ -35,39 +43,100 @@ FIRST = [(0.1, 0.11), (0.5, 0.52), (1.2, 1.25), (1.9, 1.95)]
 SECOND = [(2.1, 2.2), (0.3, 2.6), (2.4, 2.45), (2.4, 2.45), (5.0, 5.01)]
 
 
-def test_runs_that_share_progress_equal_the_on_time_batch(spark, scratch):
+def _files(folder):
+    """Every data file under ``folder`` with its time of writing."""
+    return {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def _on_time(spark, source, agg=windows.windowed_count):
+    ticks = spark.read.parquet(source)
+    return _as_set(agg(ticks.where(windows.on_time(ticks))))
+
+
+def test_runs_append_each_window_once_when_it_closes(spark, scratch):
     source, out, cp = f"{scratch}/ticks", f"{scratch}/windows", f"{scratch}/cp"
-    for start, rows in ((0, FIRST), (100, SECOND)):
-        _deliver(spark, source, _rows(start, rows))
+    _deliver(spark, source, _rows(0, FIRST))
+    run_windowed_stream(spark, source, out, cp)
+    first = _as_set(read_windows(spark, out))
+    # The latest arrival is at 1.95 s, so the window [1, 2) stays open.
+    assert first == {(T0, T0 + dt.timedelta(seconds=1), 2)}
+    written = _files(out)
+    _deliver(spark, source, _rows(100, SECOND))
+    for _ in range(2):  # the second run finds nothing new
+        run_windowed_stream(spark, source, out, cp)
+        assert written.items() <= _files(out).items()
+        assert sorted((r.window_start - T0).seconds for r in read_windows(spark, out).collect()) == [0, 1, 2]
+    for _ in range(2):
+        end_windowed_stream(spark, out, cp)
+        assert read_windows(spark, out).count() == 4 and _as_set(read_windows(spark, out)) == _on_time(spark, source)
+    _deliver(spark, source, _rows(200, [(5.5, 5.6)]))
+    with pytest.raises(Exception, match="after its window had closed"):
         run_windowed_stream(spark, source, out, cp)
-        ticks = spark.read.parquet(source)
-        got = spark.read.parquet(out)
-        want = _as_set(windows.windowed_count(ticks.where(windows.on_time(ticks))))
-        assert got.count() == len(want) and _as_set(got) == want
-    run_windowed_stream(spark, source, f"{scratch}/sums", f"{scratch}/cp2", agg="sum", max_files_per_trigger=1)
-    want = _as_set(windows.windowed_sum(ticks.where(windows.on_time(ticks))))
-    assert _as_set(spark.read.parquet(f"{scratch}/sums")) == want
+
+
+def test_sums_do_not_depend_on_batches(spark, scratch):
+    source = f"{scratch}/ticks"
+    for start, rows in ((0, FIRST), (100, SECOND), (200, [(5.9, 5.95), (9.0, 9.1)])):
+        _deliver(spark, source, _rows(start, rows))
+    for files in (1, None):
+        args = f"{scratch}/sums{files}", f"{scratch}/cp{files}"
+        run_windowed_stream(spark, source, *args, agg="sum", max_files_per_trigger=files)
+        end_windowed_stream(spark, *args)
+        assert _as_set(read_windows(spark, args[0])) == _on_time(spark, source, windows.windowed_sum)
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    source, out, cp = f"{scratch}/ticks", f"{scratch}/windows", f"{scratch}/cp"
+    _deliver(spark, source, _rows(0, FIRST))
+    run_windowed_stream(spark, source, out, cp)
+    _deliver(spark, source, _rows(100, SECOND))
+    run_windowed_stream(spark, source, out, cp)
+    # As if the job had died after writing the second batch but before noting it as done.
+    os.remove(f"{cp}/query/commits/1")
+    crc = f"{cp}/query/commits/.1.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    run_windowed_stream(spark, source, out, cp)
+    end_windowed_stream(spark, out, cp)
+    assert read_windows(spark, out).count() == 4 and _as_set(read_windows(spark, out)) == _on_time(spark, source)
 
 
 def test_files_out_of_arrival_order_lose_no_tick(spark, scratch):
     source = f"{scratch}/ticks"
     for n, seconds in enumerate((30, 2, 10, 0)):
         _deliver(spark, source, _rows(10 * n, [(seconds + 0.1, seconds + 0.2), (seconds + 0.4, seconds + 0.5)]))
-    run_windowed_stream(spark, source, f"{scratch}/w", f"{scratch}/cp", max_files_per_trigger=1)
-    got = spark.read.parquet(f"{scratch}/w")
-    assert sorted((r.window_start - T0).seconds for r in got.collect()) == [0, 2, 10, 30]
-    assert {r.value for r in got.collect()} == {2}
+    args = f"{scratch}/w", f"{scratch}/cp"
+    run_windowed_stream(spark, source, *args, disorder="1 minute", max_files_per_trigger=1)
+    end_windowed_stream(spark, *args)
+    got = read_windows(spark, args[0]).collect()
+    assert sorted((r.window_start - T0).seconds for r in got) == [0, 2, 10, 30]
+    assert {r.value for r in got} == {2}
+    with pytest.raises(Exception, match="after its window had closed"):
+        run_windowed_stream(spark, source, f"{scratch}/strict", f"{scratch}/cp2", max_files_per_trigger=1)
 
 
 def test_lateness_keeps_the_late_row(spark, scratch):
-    source = f"{scratch}/ticks"
+    source, args = f"{scratch}/ticks", (f"{scratch}/w", f"{scratch}/cp")
     _deliver(spark, source, _rows(0, FIRST))
     _deliver(spark, source, _rows(100, SECOND))
-    run_windowed_stream(spark, source, f"{scratch}/w", f"{scratch}/cp", lateness="5 seconds")
-    first_window = [r for r in spark.read.parquet(f"{scratch}/w").collect() if r.window_start == T0]
+    run_windowed_stream(spark, source, *args, lateness="5 seconds")
+    end_windowed_stream(spark, *args)
+    first_window = [r for r in read_windows(spark, args[0]).collect() if r.window_start == T0]
     assert first_window[0].value == 3
 
 
+def test_streams_may_start_before_their_first_file(spark, scratch):
+    source, args = f"{scratch}/ticks", (f"{scratch}/w", f"{scratch}/cp")
+    os.mkdir(source)
+    run_windowed_stream(spark, source, *args)
+    assert read_windows(spark, args[0]).count() == 0
+    run_windowed_complete_stream(spark, source, f"{scratch}/counts", f"{scratch}/cp2")
+    _deliver(spark, source, _rows(0, FIRST))
+    run_windowed_stream(spark, source, *args)
+    end_windowed_stream(spark, *args)
+    assert _as_set(read_windows(spark, args[0])) == _on_time(spark, source)
+
+
 def test_complete_stream_counts_every_row(spark, scratch):
     source, out, cp = f"{scratch}/ticks", f"{scratch}/counts", f"{scratch}/cp"
     _deliver(spark, source, _rows(0, FIRST))
