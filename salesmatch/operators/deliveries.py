@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmatch.operators.sales_figures import SQL_BUSINESS_DAY, business_day
+from salesmatch.operators.ingest import SQL_BUSINESS_DAY
+from salesmatch.operators.sales_figures import business_day
 from salesmatch.session import ensure_checkpoint_dir
 
 

@@ -292,16 +292,35 @@ sale_checked AS (
   FROM (SELECT *, {SQL_FIELDS} AS f FROM sale_feed)
 )"""
 
-SQL_SALES = f"""
+
+def _sql_sales(also: str = "") -> str:
+    return f"""
 {SQL_SALES_CHECKED},
 sales AS (
   SELECT line_id, f[1] AS last_customer_name, replace(f[2], ' ', '') AS normalized_phone,
          f[3] AS store_id, f[4] AS product_code, f[5] AS tx_id, quantity, price, discount,
-         f[9] AS currency_code, replace(f[2], ' ', '') || ';' || f[1] AS match_key
+         f[9] AS currency_code, replace(f[2], ' ', '') || ';' || f[1] AS match_key{also}
   FROM sale_checked
   WHERE n >= 9 AND quantity IS NOT NULL AND price IS NOT NULL AND discount IS NOT NULL
 )"""
 
+
+SQL_SALES = _sql_sales()
+
+SQL_BUSINESS_DAY = (
+    "CAST(try_strptime(regexp_extract(regexp_extract(src_file, '[^/]*$'),"
+    " '(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)', 1), '%Y%m%d') AS DATE)"
+)
+
+# As SQL_SALES, with the lines that stores send by themselves, and each sale's feed, business day and load time.
+SQL_EVERY_SALE = f"""
+sale_lines AS (SELECT 'sale_feed' AS feed, * FROM sale_feed UNION ALL SELECT 'till_feed', * FROM till_feed),
+{
+    _sql_sales(f", feed, {SQL_BUSINESS_DAY} AS business_day, loaded_at")
+    .replace("FROM sale_feed", "FROM sale_lines")
+    .replace("SELECT line_id, src_file", "SELECT feed, line_id, src_file")
+}"""
+
 SQL_CUSTOMERS = f"""
 customers AS (
   SELECT line_id, f[1] AS first_name, f[2] AS last_name, f[3] AS country_code, f[4] AS city,

@@ -89,19 +89,46 @@ def business_day(src_file: Column) -> Column:
 
 
 def dated_sales(parsed: Parsed) -> DataFrame:
-    """Accepted sales with the business day of the file that brought them."""
-    rows = parsed.classify(("line_id", "src_file")).where("reason IS NULL")
-    return rows.select(*parsed.columns, business_day(F.col("src_file")).alias("business_day"))
+    """Accepted sales with the business day and the load time of the file that brought them."""
+    rows = parsed.classify(("line_id", "src_file", "loaded_at")).where("reason IS NULL")
+    return rows.select(*parsed.columns, business_day(F.col("src_file")).alias("business_day"), "loaded_at")
+
+
+def orphan_sales_one_digit_off(sales: DataFrame, routed: DataFrame) -> DataFrame:
+    """Customers whose phone differs in one digit from that of an orphan sale, last names as in :func:`orphan_sale_candidates`.
+
+    Orphan sales that have a candidate as they are stay out. Each phone is listed once
+    per digit with that digit left out; phones that share such an entry differ at most
+    there. Sales are reduced to their distinct phones and names first, so neither a busy
+    account nor a common name is compared more than once.
+    """
+    customers = routed.select(
+        F.col("line_id").alias("customer_line_id"),
+        "region",
+        _digits(F.col("phone_no")).alias("_digits"),
+        F.lower("last_name").alias("_name"),
+    ).where("_digits <> ''")
+    orphans = orphan_sales(sales, routed).select(
+        F.col("line_id").alias("sale_line_id"),
+        _digits(F.col("normalized_phone")).alias("_digits"),
+        F.lower("last_customer_name").alias("_name"),
+    ).where("_digits <> ''")
+    lost = orphans.select("_digits", "_name").distinct().join(customers, ["_digits", "_name"], "left_anti")
+
+    at = F.explode(F.sequence(F.lit(1), F.length("_digits"))).alias("digit_position")
+    rest = F.expr("overlay(_digits placing '_' from digit_position)").alias("_rest")
+    listed = lambda rows: rows.select("*", at).select("*", rest)
+    other = listed(customers).withColumnRenamed("_digits", "_phone")
+    pairs = listed(lost).join(other, ["_name", "digit_position", "_rest"])
+    counted = pairs.withColumn("candidates", F.count(F.lit(1)).over(Window.partitionBy("_digits", "_name")))
+    return orphans.join(fence(counted), ["_digits", "_name"]).select(
+        "sale_line_id", "customer_line_id", "region", "digit_position", "candidates"
+    )
 
 
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect), for tests.
 
-SQL_BUSINESS_DAY = (
-    "CAST(try_strptime(regexp_extract(regexp_extract(src_file, '[^/]*$'),"
-    " '(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)', 1), '%Y%m%d') AS DATE)"
-)
-
 VENDOR_SALES_REPORT_SQL = f"""WITH {SQL_ROUTED}, {SQL_PRICED},
 pairs AS (
   SELECT r.region, r.line_id AS customer, p.*, p.quantity * CAST(p.price AS DOUBLE) AS amount
@@ -125,3 +152,23 @@ pairs AS (
   WHERE regexp_matches(r.phone_no, '[0-9]')
 )
 SELECT *, count(*) OVER (PARTITION BY sale_line_id) AS candidates FROM pairs"""
+
+
+# Every two phones of equal length are compared digit by digit.
+ORPHAN_SALES_ONE_DIGIT_OFF_SQL = f"""WITH {SQL_ROUTED}, {SQL_SALES},
+customer_phones AS (
+  SELECT line_id, region, lower(last_name) AS name, regexp_replace(phone_no, '[^0-9]', '', 'g') AS digits FROM routed
+),
+lost AS (
+  SELECT line_id, lower(last_customer_name) AS name, regexp_replace(normalized_phone, '[^0-9]', '', 'g') AS digits
+  FROM sales WHERE match_key NOT IN (SELECT match_key FROM routed)
+),
+differing AS (
+  SELECT o.line_id AS sale_line_id, c.line_id AS customer_line_id, c.region,
+         list_filter(range(1, len(o.digits) + 1), lambda i: o.digits[i] <> c.digits[i]) AS places
+  FROM lost o JOIN customer_phones c ON o.name = c.name AND len(o.digits) = len(c.digits)
+  WHERE NOT EXISTS (SELECT 1 FROM customer_phones k WHERE k.name = o.name AND k.digits = o.digits AND k.digits <> '')
+)
+SELECT sale_line_id, customer_line_id, region, CAST(places[1] AS INTEGER) AS digit_position,
+       count(*) OVER (PARTITION BY sale_line_id) AS candidates
+FROM differing WHERE len(places) = 1"""

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmatch.functions.regions import DEFAULT_OTHER_REGION, DEFAULT_REGIONS, region_names
-from salesmatch.operators import ingest, lookups, matching, quality
+from salesmatch.operators import ingest, lookups, matching, quality, sales_figures
 from salesmatch.sources.feeds import (
     COUNTRY_FEED,
     CUSTOMER_FEED,
@@ -96,6 +96,16 @@ class Feeds:
         """Accepted sales, stores and discounts, the report's inputs beside customers."""
         return self.sales.accepted, self.stores.accepted, self.discounts.accepted
 
+    def every_sale(self, tills: Sequence[str] = ()) -> DataFrame:
+        """Accepted sales of the sale feed and of the landing tables ``tills``, with business day and load time.
+
+        ``line_id`` is unique only within each of these tables.
+        """
+        sales = sales_figures.dated_sales(self.sales)
+        for path in tills:
+            sales = sales.unionByName(sales_figures.dated_sales(ingest.parse_sales(read_landing(self.spark, path))))
+        return sales
+
     @cached_property
     def priced(self) -> DataFrame:
         return lookups.price_sales(

@@ -19,9 +19,11 @@ from salesmatch.operators import (
     ingest,
     lookups,
     matching,
+    persons,
     quality,
     report,
     sales_figures,
+    store_figures,
     windows,
 )
 from salesmatch.operators.staging import StagedFeed, stage_feed
@@ -40,6 +42,7 @@ from salesmatch.sources.feeds import (
 from salesmatch.sources.feeds import read_landing
 from salesmatch.sources.sinks import read_table, write_table
 from salesmatch.sources.ticks import read_ticks
+from salesmatch.streaming.distinct import read_distinct, run_distinct_stream
 from salesmatch.streaming.sales import read_appended, run_sales_ingest_stream
 from salesmatch.streaming.schedule import replay_schedule
 from salesmatch.streaming.ticks import (
@@ -48,6 +51,7 @@ from salesmatch.streaming.ticks import (
     run_windowed_complete_stream,
     run_windowed_stream,
 )
+from salesmatch.streaming.waiting import end_customer_match_stream, read_matches, run_customer_match_stream
 
 TICKS = "tick_events"
 TILL_FEED = "till_feed"
@@ -313,6 +317,38 @@ def orphan_sale_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return sales_figures.orphan_sale_candidates(f.sales.accepted, f.routed)
 
 
+def orphan_sales_one_digit_off(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose phone differs in one digit from that of an orphan sale without a candidate."""
+    f = Feeds.in_folder(spark, folder)
+    return sales_figures.orphan_sales_one_digit_off(f.sales.accepted, f.routed)
+
+
+def person_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations, sales and discounts per person, over the sale and till files."""
+    f = Feeds.in_folder(spark, folder)
+    return persons.person_sales_report(f.routed, f.every_sale([_table(folder, TILL_FEED)]), *f.report_sources[1:])
+
+
+def sales_totals_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per region, store name and currency with all subtotals, over the sale and till files."""
+    f = Feeds.in_folder(spark, folder)
+    return store_figures.sales_totals_cube(f.routed, f.every_sale([_table(folder, TILL_FEED)]), f.stores.accepted)
+
+
+def top_customers_by_store(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The customers with the most sales in each store name, over the sale and till files."""
+    f = Feeds.in_folder(spark, folder)
+    return store_figures.top_customers_by_store(f.routed, f.every_sale([_table(folder, TILL_FEED)]), f.stores.accepted, k)
+
+
+def active_customers_by_store(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Distinct customers per store name over the last days, from daily summaries written as a table."""
+    f = Feeds.in_folder(spark, folder)
+    sales = f.every_sale([_table(folder, TILL_FEED)])
+    summaries = _written(store_figures.daily_customer_summaries(f.routed, sales, f.stores.accepted), "customer_summaries")
+    return store_figures.active_customers(summaries, days)
+
+
 # -- ticks ----------------------------------------------------------------------
 
 
@@ -398,6 +434,22 @@ def sales_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_appended(spark, f"{base}/sales")
 
 
+def deduplicated_tick_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the ticks into a table that holds each of them once, however often it was delivered."""
+    base = work_dir(spark, "deduplicated_tick_stream")
+    run_distinct_stream(spark, _table(folder, TICKS), f"{base}/ticks", f"{base}/checkpoint")
+    return read_distinct(spark, f"{base}/ticks")
+
+
+def sales_customer_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams customers and sales into their matches; a sale waits a week for its customer."""
+    base = work_dir(spark, "sales_customer_stream")
+    sales = {feed: _table(folder, feed) for feed in (SALE_FEED, TILL_FEED)}
+    run_customer_match_stream(spark, _table(folder, CUSTOMER_FEED), sales, f"{base}/matches", f"{base}/checkpoint")
+    end_customer_match_stream(spark, f"{base}/matches", f"{base}/checkpoint")
+    return read_matches(spark, f"{base}/matches")
+
+
 # -- delivery audits --------------------------------------------------------------
 
 

@@ -16,6 +16,7 @@ LANDING_TABLES = (
     "store_feed",
     "discount_feed",
     "tick_events",
+    "till_feed",
 )
 
 
@@ -32,7 +33,8 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9)
+        # Sums of many doubles differ in their last digits with the order of adding.
+        return float(f"{value:.12g}")
     if isinstance(value, decimal.Decimal):
         return value.normalize() if value == value else "NaN"
     if isinstance(value, int):

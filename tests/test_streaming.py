@@ -6,9 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmatch.operators import ingest, windows
 from salesmatch.sources.ticks import TICK_SCHEMA
+from salesmatch.streaming.distinct import read_distinct, run_distinct_stream
 from salesmatch.streaming.sales import read_appended, read_rejected, run_sales_ingest_stream
 from salesmatch.streaming.ticks import (
     end_windowed_stream,
@@ -16,6 +18,7 @@ from salesmatch.streaming.ticks import (
     run_windowed_complete_stream,
     run_windowed_stream,
 )
+from salesmatch.streaming.waiting import end_customer_match_stream, read_matches, run_customer_match_stream
 from tests.conftest import landing
 
 T0 = dt.datetime(2026, 11, 16, 0, 0, 0)
@@ -169,6 +172,52 @@ def test_sales_ingest_stream_processes_each_line_once(spark, scratch):
     assert typed.count() == 3
 
 
+def test_repeated_deliveries_are_kept_once(spark, scratch):
+    source, args = f"{scratch}/ticks", (f"{scratch}/once", f"{scratch}/cp")
+    rows = _rows(0, [(0.1, 0.2), (5.0, 4000.0), (6.0, 8000.0)])
+    undated = (77, 5, None, T0)
+    for delivery in ([*rows, rows[0]], [rows[1], *_rows(10, [(7.0, 8000.0)])], [*rows, undated, undated]):
+        _deliver(spark, source, delivery)
+        run_distinct_stream(spark, source, *args, max_files_per_trigger=1)
+    want = set(spark.read.parquet(source).distinct().collect())
+    got = read_distinct(spark, args[0])
+    assert got.count() == len(want) == 5 and set(got.collect()) == want
+
+
+def test_sales_wait_for_customers_who_come_later(spark, scratch):
+    def land(feed, day, *lines):
+        rows = landing(spark, list(lines), f"{feed}/{day}.csv", 100 * day)
+        at = F.lit(dt.datetime(2026, 9, 1) + dt.timedelta(days=day))
+        rows.withColumn("loaded_at", at).coalesce(1).write.mode("append").parquet(f"{scratch}/{feed}")
+
+    def run():
+        sales = {"pos": f"{scratch}/pos", "till": f"{scratch}/till"}
+        run_customer_match_stream(spark, f"{scratch}/customers", sales, f"{scratch}/out", f"{scratch}/cp", max_files_per_trigger=1)
+        rows = read_matches(spark, f"{scratch}/out").collect()
+        return sorted([(r.feed, r.sale_line_id, r.customer_line_id or 0, r.matched_at.day if r.matched_at else 0) for r in rows])
+
+    sale = "{}, {}, H7, tea, s1, 3, 2.25, 0.00, GBP"
+    # Customers and phones made up for the test.
+    land("customers", 1, "Ada, Low, UK, Hull, Dock 1, 11", "Bo, Low, US, Reno, Dock 2, 11")
+    land("pos", 2, sale.format("Low", "11"), sale.format("Kim", "22"), sale.format("Kim", "33"), "short")
+    land("till", 2, sale.format("Kim", "22"))
+    now = [("pos", 200, 100, 3), ("pos", 200, 101, 3)]
+    assert run() == now
+    land("customers", 9, "Cy, Kim, UK, Hull, Dock 3, 22")
+    now = sorted([*now, ("pos", 201, 900, 10), ("till", 200, 900, 10)])
+    assert run() == now
+    # The customer feed has passed a week: the third sale's wait is over, and later customers come too late for it.
+    land("customers", 10, "Di, Kim, UK, Hull, Dock 4, 33", "Ed, Kim, US, Reno, Dock 5, 22")
+    now = sorted([*now, ("pos", 202, 0, 0)])
+    assert run() == now == run()
+    land("pos", 11, sale.format("Kim", "33"), sale.format("Nobody", "44"))
+    now = sorted([*now, ("pos", 1100, 1000, 12)])
+    assert run() == now
+    for _ in range(2):
+        end_customer_match_stream(spark, f"{scratch}/out", f"{scratch}/cp")
+    assert run() == sorted([*now, ("pos", 1101, 0, 0)])
+
+
 def test_sequence_stream_has_the_batch_timestamps(spark):
     import time
 
