@@ -152,7 +152,10 @@ class LicenseScanner:
                 yield from ((int(at), int(at) + len(phrase) - 1, label) for at in np.flatnonzero(fits))
 
     def spans(self, ids: np.ndarray) -> list[tuple[str, int, int, float]]:
-        """Chains of long matches: template places rise, and the gaps stay shorter than the template."""
+        """Chains of long matches: template places rise, and the gaps stay shorter than the template.
+
+        A run of words that stands in several places of a template counts for one: the first that goes on with the chain.
+        """
         edges = np.flatnonzero(np.diff(np.concatenate([[0], ids > 0, [0]]).astype(np.int8)))
         found, chains = [], {}
 
@@ -167,10 +170,14 @@ class LicenseScanner:
                 continue
             for last, length, places in self.automaton.matches(ids[start:end].tolist(), self.least):
                 last += start
-                for number, place in sorted(places):
+                for number in sorted({n for n, _ in places}):
                     size = len(self.templates[number][1])
-                    if number in chains and (place <= chains[number][2] or last - length - chains[number][1] > size):
+                    own = sorted(p for n, p in places if n == number)
+                    before = chains[number][2] if number in chains else -1
+                    place = next((p for p in own if p - length >= before), own[-1])
+                    if number in chains and (place <= before or last - length - chains[number][1] > size):
                         close(number)
+                        place = own[0]
                     first, _, before, covered = chains.get(number, (last - length + 1, 0, -1, 0))
                     chains[number] = (first, last, place, covered + min(length, place - before))
         for number in list(chains):

@@ -81,10 +81,12 @@ def mix_sources(
     exponent = choose_exponent(shares, target_entropy, max_repeats, budget_share) if everything > 1 else 1.0
     weight = F.pow("share", F.lit(exponent))
     norm = shares.agg(F.sum(weight)).first()[0] or 1.0
+    passes = weight / norm * budget_share / F.col("share")
     plan = shares.select(
         "_source",
         "total",
-        (weight / norm * budget_share / F.col("share")).alias("passes"),
+        # Whole passes must not lose a document to rounding.
+        F.when(F.abs(passes - F.round(passes)) < 1e-9, F.round(passes)).otherwise(passes).alias("passes"),
         F.ceil(F.col("total") / BLOCK_TOKENS).alias("n_blocks"),
     )
     dealt = rows.join(plan, "_source", "left").na.fill({"passes": 1.0, "n_blocks": 1, "total": 0})

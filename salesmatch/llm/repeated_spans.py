@@ -12,6 +12,8 @@ hold, their windows meet one by one instead, each by its own hash.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +71,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return np.array(placed, np.int64)
 
 
-def later_windows(contexts: list[bytes], places: list[tuple], length: int) -> list[np.ndarray]:
+def later_windows(contexts: list[bytes], places: Sequence, length: int) -> list[np.ndarray]:
     """Per context, a mark for each window that equals a window at an earlier place.
 
     A place is sortable; a window's place is that of its context and then its offset.
@@ -210,21 +212,25 @@ def split_groups(runs: DataFrame, n_blocks: int, length: int, most: int) -> Data
     met = staged(many.groupBy(F.pmod(F.xxhash64("run"), F.lit(_cells(many)))).applyInArrow(earliest, RUNS), "different_runs")
     different = met.where("run is not null")
     large = staged(different.groupBy("value").count().where(F.col("count") > most).select("value"), "large_groups")
-    too_many = different.join(F.broadcast(large), "value", "left_semi").select(runs.columns)
+    too_many = different.join(large, "value", "left_semi").select(runs.columns)
     answers = corpus_counts(too_many, n_blocks, count, "window_counts").groupBy("block")
     windows = staged(too_many.groupBy("block").cogroup(answers).applyInArrow(split, RUNS), "shared_windows")
-    few = different.join(F.broadcast(large), "value", "left_anti").select(runs.columns)
+    few = different.join(large, "value", "left_anti").select(runs.columns)
     return runs.where("not many or run is null").unionAll(met.where("run is null")).unionAll(few).unionAll(windows)
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100, whole_characters: bool = False
+) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row; ``kept`` is the text that stays, as bytes.
 
     A byte goes when it lies in a string of ``length`` bytes (at least 40) that also
     starts earlier: in a document with a smaller id, or further to the front of the
     same one. Strings are judged on the input and never cross documents. Null and empty
     texts stay empty, rows with a null id come last, and of repeated rows the first
-    keeps its text.
+    keeps its text. With ``whole_characters``, ``kept`` loses the characters that a cut
+    left incomplete too; ``n_removed`` does not count them. ``doc_id`` must be a whole
+    number or null; an empty table gives no rows.
     """
     if length < 2 * GRAM:
         raise ValueError(f"passages need {2 * GRAM} bytes or more")
@@ -270,21 +276,27 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def compare(runs: pa.Table) -> pa.Table:
         """Spans (block, row, start, end) of windows that occur earlier."""
-        runs = runs.to_pylist()
-        place = lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["block"], r["row"], r["start"])
-        firsts: dict[tuple[int, bytes], dict] = {}
-        spans, several = [], {}
-        for r in sorted(runs, key=place):
-            if firsts.setdefault((r["value"], r["run"]), r) is r:
-                several.setdefault(r["value"], []).append(r)
-            else:
-                spans.append((r["block"], r["row"], r["start"], r["start"] + r["n"] + length - 1))
-        distinct = [r for same in several.values() if len(same) > 1 or same[0]["periodic"] for r in same]
-        if distinct:
-            for r, later in zip(distinct, later_windows([r["run"] for r in distinct], [place(r) for r in distinct], length)):
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], later, [0]]).astype(np.int8))).tolist()
-                spans += [(r["block"], r["row"], r["start"] + a, r["start"] + b + length - 1) for a, b in zip(edges[::2], edges[1::2])]
-        return pa.table({k: pa.array([s[i] for s in spans], pa.int64()) for i, k in enumerate(("block", "row", "start", "end"))})
+        block, row, start, n, value, periodic = (runs[c].to_numpy() for c in ("block", "row", "start", "n", "value", "periodic"))
+        order = np.lexsort((start, row, block, runs["doc_id"].fill_null(0).to_numpy(), runs["doc_id"].is_null().to_numpy()))
+        texts_of = runs["run"].combine_chunks()
+        text = texts_of.dictionary_encode().indices.to_numpy().astype(np.int64)
+        values, value = np.unique(value, return_inverse=True)
+        _, first = np.unique((text * len(values) + value)[order], return_index=True)
+        first = order[np.sort(first)]
+
+        # Equal runs repeat as a whole; different ones with one fingerprint may share some windows.
+        equal = np.ones(len(order), bool)
+        equal[first] = False
+        equal = np.flatnonzero(equal)
+        spans = [np.stack([block[equal], row[equal], start[equal], start[equal] + n[equal] + length - 1])]
+        distinct = first[(np.bincount(value[first])[value[first]] > 1) | periodic[first]]
+        if len(distinct):
+            marks = later_windows(texts_of.take(pa.array(distinct)).to_pylist(), range(len(distinct)), length)
+            for r, later in zip(distinct, marks):
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], later, [0]]).astype(np.int8)))
+                own = np.full(len(edges) // 2, 1)
+                spans.append(np.stack([block[r] * own, row[r] * own, start[r] + edges[::2], start[r] + edges[1::2] + length - 1]))
+        return pa.table(dict(zip(("block", "row", "start", "end"), np.concatenate(spans, axis=1))))
 
     def cut(block: pa.Table, spans: pa.Table) -> pa.Table:
         block = _ordered(block)
@@ -300,8 +312,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     kept.append(own[end:a])
                     n_spans += 1
                 end = max(end, b)
-            kept = b"".join([*kept, own[end:]])
-            out.append((len(own), len(own) - len(kept), n_spans, kept))
+            kept.append(own[end:])
+            removed = len(own) - sum(map(len, kept))
+            if n_spans and whole_characters:
+                kept = [part.decode(errors="ignore").encode() for part in kept]
+            out.append((len(own), removed, n_spans, b"".join(kept)))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         columns = [pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)]
         return pa.table(dict(zip(("doc_id", "n_bytes", "n_removed", "n_spans", "kept"), [block["doc_id"], *columns])))

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -93,8 +94,8 @@ def test_classifier_without_examples_answers_the_prior(docs):
 #: The long text has few different words, so most of its three-word runs repeat and the quality rules reject it.
 STAGED_IDS = {
     "quality rules": [1, 2, 3, 3, None],
-    "near duplicates": [1, 3, 4, 5, 6, 7],
-    "repeated passages": [1, 3, 4, 5, 6, 7],
+    "near duplicates": [1, 3, 4, 5, 6, 7, None],
+    "repeated passages": [1, 3, 4, 5, 6, 7, None],
     "decontamination": [1, 2, 4, 5, 6, 7, None],
 }
 
@@ -118,3 +119,32 @@ def test_stages_keep_clean_documents_and_all_columns(spark, docs, scratch, name,
 def test_mixing_takes_rows_without_source_or_tokens(docs):
     mixed = mixing.mix_sources(docs, mixing.count_tokens(), ["doc_id"], budget_share=2.0, target_entropy=0.0)
     assert {r.doc_id for r in mixed.collect()} == {r[0] for r in ROWS}
+
+
+def test_missing_and_reused_ids_keep_their_different_texts(spark, scratch):
+    texts = [prose(60 + i, 150) + " � é" for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (8, texts[2]), (8, texts[3]), (8, texts[3]), (9, texts[4]), (10, texts[4] + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    _items(docs).write.parquet(scratch + "/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_contaminated):
+        found = {(r.doc_id, r.text) for r in stage(spark, docs, scratch).collect()}
+        assert set(rows[:6]) <= found
+
+
+def test_cuts_take_only_the_characters_they_break(spark, scratch):
+    # The last byte of "é" and "ĩ" is the same, so the repeated passage starts within a character.
+    passage = "".join(random.Random(1).choice("äöüßñ") for _ in range(60))
+    docs = spark.createDataFrame([(1, "é" + passage), (2, "�ĩ" + passage + "�")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
+    assert found == {1: "é" + passage, 2: "��"}
+
+
+def test_the_pipeline_runs_all_stages(spark, scratch):
+    good = [(i, prose(500 + i, 200), "a") for i in range(12)]
+    rows = [*good, (20, good[0][1], "a"), (21, prose(530, 100) + " " + ITEM, "a"), (22, "too short", "a"), (None, prose(531, 200), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
+    docs.write.parquet(scratch + "/documents.parquet")
+    _items(docs).write.parquet(scratch + "/benchmark.parquet")
+    mix = corpus_pipeline.run(spark, scratch)
+    assert mix.columns == ["doc_id", "text", "source", "lang", "n_tokens", "epoch", "position"]
+    assert {r.doc_id for r in mix.collect()} == {*range(12), None}

@@ -220,6 +220,45 @@ def test_class_names_never_remove_the_article():
     assert html_text.page_blocks(page.format(text)) == (["lead", "text", "a c"], [])
 
 
+def test_comments_go_wherever_they_stand():
+    comments = "<ol class='comment-list'><li class='comment'><article class='comment-body'><p>me too</p></article></li></ol>"
+    post = "<div class='content has-sidebar'><article><p>text</p>{}</article></div>"
+    assert html_text.page_blocks(post.format(comments)) == (["text"], [])
+    assert html_text.page_blocks(post.format("") + f"<div id='comments'>{comments}</div>") == (["text"], [])
+    assert html_text.page_blocks(f"<div class='widget'><article>text</article></div>{comments}") == (["text"], [])
+
+
+def test_license_phrases_equal_a_scan_of_all_places(spark):
+    rng = random.Random(4)
+    words = "MIT mit license License. apache general public x, 9 über".split()
+    rows = [(i, " ".join(rng.choice(words) for _ in range(rng.randrange(40)))) for i in range(200)]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(k, label) for phrase, label in licenses.PHRASES for k in range(len(own)) if own[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        r = found[i]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(own), len(places), min(starts, default=None), max(starts, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places}))
+
+
+def test_a_run_of_words_covers_one_place_of_a_template(spark):
+    template = [("twice", "one two three four five one two three four six")]
+    rows = [(1, "one two three four"), (2, "one two three four five one two three four six"), (3, "x one two three four y one two three four six")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.labels, round(r.score, 2)) for r in licenses.scan_licenses(frame, templates=template).collect()}
+    assert found == {1: ("", 0.0), 2: ("twice", 1.0), 3: ("twice", 0.9)}
+
+
+def test_whole_passes_take_every_document_once(spark):
+    rng = random.Random(5)
+    for n in (21, 30):
+        rows = [(i, f"s{i % n}", rng.randrange(1, 900)) for i in range(40 * n)]
+        docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
+        mixed = mixing.mix_sources(docs, docs["n"], ["doc_id"], target_entropy=0.0).collect()
+        assert sorted(r.doc_id for r in mixed) == list(range(40 * n))
+
+
 def test_mix_meets_the_target(spark):
     rows = [(i, "big" if i % 10 else "small", 100) for i in range(2000)] + [(5000, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
