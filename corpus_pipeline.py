@@ -2,8 +2,8 @@
 
 Each stage takes (spark, documents, folder of tables) and returns the documents that
 stay, with the same columns; the last one adds how often and where each stands in the
-mix. Documents are told apart by ``doc_id``: from the second stage on, ids are unique
-and rows without one are gone.
+mix. Documents are told apart by ``doc_id``, and by their text where an id is missing or
+used again, so different texts never stand in for each other.
 """
 
 from __future__ import annotations
@@ -26,29 +26,44 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return judge_quality(docs.select("text", rest), rules=rules).where("kept").select("text", "rest.*").select(docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id, or a hash of id and text where the id is null or repeated. Equal rows share it."""
+    reused = docs.groupBy("doc_id").agg(F.count("*").alias("_rows")).where("_rows > 1 and doc_id is not null")
+    reused = staged(reused, "reused_ids")
+    rows = docs.withColumn("_rows", F.lit(1)) if reused.isEmpty() else docs.join(reused, "doc_id", "left")
+    once = F.col("doc_id").isNotNull() & (F.coalesce("_rows", F.lit(1)) == 1)
+    return rows.withColumn("_key", F.when(once, F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))).drop("_rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with a shingle similarity of 0.8 or more."""
-    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = with_key(docs)
+    kept = near_duplicates(keyed, doc_id="_key", percent=80).where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without passages of 100 bytes that occur earlier; a text with nothing left goes.
 
     A character that the cut leaves incomplete goes with it, and ``n_chars`` is counted anew.
-    Of repeated rows, short ones stay and longer ones count as repeats.
+    Of repeated rows one stays.
     """
-    cut = remove_repeats(docs).where("n_bytes = 0 or n_bytes > n_removed")
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string"))
-    left = docs.drop("text", "n_chars").dropDuplicates(["doc_id"]).join(cut.select("doc_id", text.alias("text")), "doc_id")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    keyed = with_key(docs)
+    cut = remove_repeats(keyed, doc_id="_key", whole_characters=True).where("n_bytes = 0 or n_bytes > n_removed")
+    cut = cut.select(F.col("doc_id").alias("_key"), "kept").dropDuplicates(["_key"])
+    text = F.when(F.col("_empty"), F.lit(None)).otherwise(F.col("_kept").cast("string"))
+    rest = keyed.withColumn("_empty", F.isnull("text")).drop("text").dropDuplicates(["_key"])
+    left = rest.join(cut.withColumnRenamed("kept", "_kept"), "_key").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = find_items(docs, table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    found = find_items(keyed, table(spark, folder, "benchmark"), doc_id="_key")
+    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
