@@ -95,6 +95,17 @@ def later_windows(contexts: list[bytes], places: Sequence, length: int) -> list[
     return marks
 
 
+def windows_of(runs: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Text of all runs, and per window its place there, run, offset in the run and hash."""
+    text = np.frombuffer(b"".join(runs), np.uint8)
+    sizes = np.array([len(t) for t in runs], np.int64)
+    n = sizes - length + 1
+    run = np.repeat(np.arange(len(runs)), n)
+    offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    at = (np.cumsum(sizes) - sizes)[run] + offset
+    return text, at, run, offset, span_hash(running_hash(text), at, at + length)
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     done = 1
     while done < width:
@@ -162,23 +173,12 @@ def split_groups(runs: DataFrame, n_blocks: int, length: int, most: int) -> Data
         left = [None if t in seen else seen.add(t) or t for t in same["run"].to_pylist()]
         return same.set_column(same.schema.get_field_index("run"), "run", pa.array(left, pa.binary()))
 
-    def windows_of(runs: pa.Table) -> tuple[np.ndarray, ...]:
-        """Text of all runs, and per window its place there, run, offset in the run and hash."""
-        own = runs["run"].to_pylist()
-        text = np.frombuffer(b"".join(own), np.uint8)
-        sizes = np.array([len(t) for t in own], np.int64)
-        n = sizes - length + 1
-        run = np.repeat(np.arange(len(own)), n)
-        offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        at = (np.cumsum(sizes) - sizes)[run] + offset
-        return text, at, run, offset, span_hash(running_hash(text), at, at + length)
-
     def count(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(windows_of(runs)[-1], return_counts=True)
+        return np.unique(windows_of(runs["run"].to_pylist(), length)[-1], return_counts=True)
 
     def split(runs: pa.Table, answers: pa.Table) -> pa.Table:
         runs = runs.sort_by([("row", "ascending"), ("start", "ascending")])
-        text, at, run, offset, value = windows_of(runs)
+        text, at, run, offset, value = windows_of(runs["run"].to_pylist(), length)
         _, first, where = np.unique(value, return_index=True, return_inverse=True)
         shared = np.flatnonzero(totals_of(answers)[where] > 1)
         first = first[where][shared]
@@ -291,11 +291,24 @@ def remove_repeats(
         spans = [np.stack([block[equal], row[equal], start[equal], start[equal] + n[equal] + length - 1])]
         distinct = first[(np.bincount(value[first])[value[first]] > 1) | periodic[first]]
         if len(distinct):
-            marks = later_windows(texts_of.take(pa.array(distinct)).to_pylist(), range(len(distinct)), length)
-            for r, later in zip(distinct, marks):
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], later, [0]]).astype(np.int8)))
-                own = np.full(len(edges) // 2, 1)
-                spans.append(np.stack([block[r] * own, row[r] * own, start[r] + edges[::2], start[r] + edges[1::2] + length - 1]))
+            # Only stretches of windows whose hash comes up again need sorting.
+            text, at, run, offset, hashes = windows_of(texts_of.take(pa.array(distinct)).to_pylist(), length)
+            _, where, times = np.unique(hashes, return_inverse=True, return_counts=True)
+            again = np.flatnonzero(times[where] > 1)
+            new = np.append(True, (again[1:] != again[:-1] + 1) | (run[again[1:]] != run[again[:-1]]))[: len(again)]
+            firsts = again[new]
+            lasts = again[np.append(np.flatnonzero(new)[1:], len(again)) - 1] if len(again) else again
+            whole = text.tobytes()
+            stretches = [whole[a : b + length] for a, b in zip(at[firsts].tolist(), at[lasts].tolist())]
+            marks = later_windows(stretches, range(len(stretches)), length) if stretches else []
+            # One clear window between stretches keeps their marks apart.
+            marks = np.concatenate([np.zeros(1, bool), *(x for m in marks for x in (m, np.zeros(1, bool)))]).astype(np.int8)
+            begins, ends = np.flatnonzero(np.diff(marks) > 0), np.flatnonzero(np.diff(marks) < 0)
+            sizes = lasts - firsts + 2
+            stretch = np.searchsorted(np.cumsum(sizes), begins, side="right")
+            shift = offset[firsts][stretch] - (np.cumsum(sizes) - sizes)[stretch]
+            r = distinct[run[firsts][stretch]]
+            spans.append(np.stack([block[r], row[r], start[r] + begins + shift, start[r] + ends + shift + length - 1]))
         return pa.table(dict(zip(("block", "row", "start", "end"), np.concatenate(spans, axis=1))))
 
     def cut(block: pa.Table, spans: pa.Table) -> pa.Table:

@@ -133,7 +133,7 @@ def test_missing_and_reused_ids_keep_their_different_texts(spark, scratch):
 
 def test_cuts_take_only_the_characters_they_break(spark, scratch):
     # The last byte of "é" and "ĩ" is the same, so the repeated passage starts within a character.
-    passage = "".join(random.Random(1).choice("äöüßñ") for _ in range(60))
+    passage = "".join(random.Random(1).choices("äöüßñ", k=60))
     docs = spark.createDataFrame([(1, "é" + passage), (2, "�ĩ" + passage + "�")], "doc_id long, text string")
     found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
     assert found == {1: "é" + passage, 2: "��"}
