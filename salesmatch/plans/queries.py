@@ -30,6 +30,7 @@ from salesmatch.operators.staging import StagedFeed, stage_feed
 from salesmatch.plans.daily_report import run_daily_report
 from salesmatch.plans.feeds import Feeds, checked_feeds
 from salesmatch.plans.report_job import folder_sources, read_report, run_sales_report_job
+from salesmatch.plans.report_updates import replay_report_updates
 from salesmatch.plans.window_job import run_windowed_count_job
 from salesmatch.session import work_dir
 from salesmatch.sources.feeds import (
@@ -305,6 +306,12 @@ def report_by_business_day(spark: SparkSession, folder: str, day: dt.date | None
     return run_daily_report(feeds, [_table(folder, TILL_FEED)], work_dir(spark, "report_by_business_day"), day)
 
 
+def report_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """What each nightly run changed in the stored report, over the sale and till files."""
+    feeds = Feeds.in_folder(spark, folder, validate=False)
+    return replay_report_updates(feeds, [_table(folder, TILL_FEED)], work_dir(spark, "report_updates"))
+
+
 def vendor_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, sales, units and amounts per region, store name and currency."""
     f = Feeds.in_folder(spark, folder)
