@@ -7,8 +7,13 @@ of two sketches estimates their Jaccard similarity, and the full sets confirm a
 Equal sets form one class from the start, so exact copies cost one row. Long lists
 (a passage that many texts share) are not paired: two texts that only meet there have
 nothing but common hashes in what their sketches share, so only texts made mostly of
-common hashes are compared, block by block inside tasks, and only the links that join
-two groups leave a task.
+common hashes are compared, in blocks inside tasks, and only the links that join two
+groups leave a task.
+
+A family too large for one block is compared in two rounds. First every block is
+compared within itself and with a few texts of the whole family, which joins near
+copies from all blocks into one group. Then only texts that may have a link to another
+group meet across blocks, and blocks of one group never meet each other.
 """
 
 from __future__ import annotations
@@ -17,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmatch.llm.components import connected_components
@@ -31,6 +37,8 @@ SHARED = 8
 COMMON = 64
 #: Texts, and bytes of text, of a group that one block holds.
 BLOCK_TEXTS, BLOCK_BYTES = 700, 4 << 20
+#: The texts of a family that meet all its blocks in the first round are this part of one block.
+CENTRES = 10
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -54,7 +62,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def _sketch(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, low, high, sketch): set size, a 128-bit digest of the set, and its smallest hashes."""
+    """(doc_id, n_bytes, n_shingles, low, high, sketch): text and set size, a 128-bit digest of the set, its smallest hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,10 +73,11 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
                 low.append(int(mix(u).sum(dtype=np.uint64).view(np.int64)))
                 high.append(int(mix(u ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
                 sketches.append(s[:SKETCH])
-            columns = [batch.column(0), *(pa.array(c, pa.int64()) for c in (n, low, high)), pa.array(sketches, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "low", "high", "sketch"])
+            sizes = pc.binary_length(batch.column(1)).cast(pa.int64())
+            columns = [batch.column(0), sizes, *(pa.array(c, pa.int64()) for c in (n, low, high)), pa.array(sketches, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_shingles", "low", "high", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, low long, high long, sketch array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_bytes long, n_shingles long, low long, high long, sketch array<long>")
 
 
 def _near(small: str, large: str, percent: int) -> str:
@@ -103,28 +112,59 @@ def _common_links(lists: DataFrame) -> DataFrame:
     return held.join(centre, "hash").select("a", F.col("doc_id").alias("b"))
 
 
-def _blocks(families: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(doc_id, cell, side): every two texts of a family meet in exactly one cell.
+def _block_count() -> Column:
+    return F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_bytes") / BLOCK_BYTES))
+
+
+def _own_blocks(texts: DataFrame) -> DataFrame:
+    """(doc_id, group, cell, side): each text in one block of its family, and the family's centres in all of them."""
+    centre = F.pmod(F.xxhash64("doc_id", F.lit("centre")), CENTRES * F.col("blocks")) == 0
+    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    at = F.explode(F.when(centre, F.expr("sequence(0, blocks - 1)")).otherwise(own)).alias("i")
+    placed = texts.select("doc_id", "component", at)
+    return placed.select("doc_id", F.col("doc_id").alias("group"), F.struct("component", "i", F.col("i").alias("j")).alias("cell"), F.lit(0).alias("side"))
+
+
+def _open_texts(texts: DataFrame, lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """(component, doc_id, group, n_bytes): texts of families with several blocks that may have a link to another group.
 
-    A small family is one cell. A large one is dealt into blocks, and each pair of
-    blocks is a cell, where the texts of one side meet those of the other.
+    Whatever such a text shares with the other one is held by two groups at least, so
+    a text with too few hashes of that kind is done.
     """
-    family = families.join(sizes, families.node == sizes.doc_id).groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_bytes") / BLOCK_BYTES)).alias("blocks")
-    )
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cells = F.expr("transform(sequence(0, blocks - 1), k -> struct(least(k, mine) as i, greatest(k, mine) as j))")
-    return (
-        families.join(family, "component")
-        .withColumn("mine", mine)
-        .withColumn("at", F.explode(cells))
-        .select(F.col("node").alias("doc_id"), F.struct("component", "at.i", "at.j").alias("cell"), F.expr("int(mine = at.i)").alias("side"))
-    )
+    group = F.coalesce("group", "doc_id").alias("group")
+    names = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    large = texts.where("blocks > 1").join(names, "doc_id", "left").select("component", "doc_id", group, "n_bytes")
+    held = lists.where("uses > 1").select("hash", "doc_id", "n_shingles").join(large, "doc_id")
+    mixed = held.groupBy("component", "hash").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    found = held.join(mixed.select("component", "hash"), ["component", "hash"]).groupBy("component", "doc_id", "group", "n_bytes")
+    enough = F.count("*") * SKETCH >= SHARED * F.least(F.lit(SKETCH), F.min("n_shingles"))
+    return found.agg(enough.alias("enough")).where("enough").drop("enough")
+
 
+def _block_pairs(texts: DataFrame) -> DataFrame:
+    """(doc_id, group, cell, side): every two texts of a family from different groups meet in exactly one cell.
 
-def link_texts(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int, one_block: bool) -> list[tuple[int, int]]:
-    """Links that join the texts of a cell into groups; pairs that are already in one group are not compared."""
-    group = np.arange(len(ids))
+    A group larger than a block has blocks of its own, which do not meet each other;
+    the smaller groups share theirs. A cell is a pair of blocks, or a shared block alone.
+    """
+    groups = texts.groupBy("component", "group").agg(_block_count().alias("n"))
+    texts = texts.join(groups, ["component", "group"]).withColumn("part", F.expr("if(n > 1, struct(true as own, group as id), struct(false as own, 0L as id))"))
+    family = Window.partitionBy("component")
+    before = family.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = texts.groupBy("component", "part").agg(_block_count().alias("blocks"))
+    parts = parts.select("*", F.coalesce(F.sum("blocks").over(before), F.lit(0)).alias("first"), F.sum("blocks").over(family).alias("total"))
+    mine = F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    others = F.expr("filter(sequence(0, total - 1), k -> not part.own or k < first or k >= first + blocks)")
+    met = texts.join(parts, ["component", "part"]).select("component", "doc_id", "group", mine.alias("mine"), F.explode(others).alias("k"))
+    cell = F.struct("component", F.least("k", "mine").alias("i"), F.greatest("k", "mine").alias("j"))
+    return met.select("doc_id", "group", cell.alias("cell"), F.expr("int(mine <= k)").alias("side"))
+
+
+def link_texts(
+    ids: np.ndarray, groups: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int, one_block: bool
+) -> list[tuple[int, int]]:
+    """Links that join the ``groups`` of a cell's texts; pairs that are already in one group are not compared."""
+    group = np.unique(groups, return_inverse=True)[1]
     sizes = np.array([len(s) for s in sets])
     sketches = [s[:SKETCH] for s in sets]
     values = np.concatenate(sketches) if sketches else np.zeros(0, np.int64)
@@ -170,7 +210,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = staged(
         sketched.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*same)
-        .agg(F.min_by(F.struct("doc_id", "sketch"), "doc_id").alias("first"))
+        .agg(F.min_by(F.struct("doc_id", "n_bytes", "sketch"), "doc_id").alias("first"))
         .select(*same, "first.*"),
         "shingle_classes",
     )
@@ -178,18 +218,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lists = staged(hashes.join(hashes.groupBy("hash").agg(F.count("*").alias("uses")), "hash"), "sketch_lists")
     families = connected_components(_candidate_links(classes, lists, percent).unionAll(_common_links(lists)))
 
-    sizes = source.select("doc_id", F.octet_length("text").alias("n_bytes"))
-    members = _blocks(families, sizes).join(source, "doc_id")
+    sizes = classes.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_bytes").alias("n_bytes"))
+    texts = families.join(sizes, "node").withColumnRenamed("node", "doc_id")
+    texts = texts.join(texts.groupBy("component").agg(_block_count().alias("blocks")), "component")
 
     def compare(cell: pa.Table) -> pa.Table:
         at = cell["cell"][0].as_py()
         sets = list(shingle_sets(cell["text"].combine_chunks(), words))
-        ids, sides = cell["doc_id"].to_numpy(), cell["side"].to_numpy()
-        links = link_texts(ids, sides, sets, percent, at["i"] == at["j"])
+        ids, groups, sides = (cell[c].to_numpy() for c in ("doc_id", "group", "side"))
+        links = link_texts(ids, groups, sides, sets, percent, at["i"] == at["j"])
         return pa.table({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate("ab")})
 
-    links = members.groupBy("cell").applyInArrow(compare, "a long, b long")
-    components = connected_components(links)
+    def links(cells: DataFrame) -> DataFrame:
+        return cells.join(source, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
+
+    components = connected_components(links(_own_blocks(texts)))
+    left = staged(_open_texts(texts, lists, components), "open_texts")
+    if not left.isEmpty():
+        joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(joined.unionAll(links(_block_pairs(left))))
 
     first = classes.select(*same, F.col("doc_id").alias("node")).join(components, "node", "left")
     found = sketched.join(first, same, "left")

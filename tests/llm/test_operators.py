@@ -55,17 +55,22 @@ def test_components_are_named_by_their_smallest_node(spark):
     assert {(r.node, r.component) for r in found} == {(3, 3), (4, 3), (5, 3), (20, 3), (8, 8), (9, 8)}
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+def shingle_groups(rows: list[tuple[int, str | None]]) -> tuple[dict[int, set], dict[int, int]]:
+    """Shingle set and smallest reachable id per text, from all pairs."""
     sets = {}
-    for i, t in texts():
+    for i, t in rows:
         w = (t or "").lower().split()
         sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+    near = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     group = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in near:
+            group[a] = group[b] = min(group[a], group[b])
+    return sets, group
+
+
+def test_near_duplicates_equal_all_pairs(docs):
+    sets, group = shingle_groups(texts())
     found = near_duplicates.near_duplicates(docs).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()
@@ -73,6 +78,36 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_families_equal_all_pairs(spark, monkeypatch):
+    """Near copies, a chain whose ends differ, and texts that share too little, all in one family of many blocks."""
+    base, other = prose(20, 200).split(), prose(21, 200).split()
+    rows = [(i, " ".join([*base[:i], f"edit{i}", *base[i:]])) for i in range(30)]
+    rows += [(40 + i, " ".join(base[: 200 - 8 * i] + other[: 8 * i])) for i in range(1, 20)]
+    rows += [(70 + i, " ".join(base[:110] + prose(30 + i, 60).split())) for i in range(12)]
+    monkeypatch.setattr(near_duplicates, "COMMON", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 5)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    _, group = shingle_groups(rows)
+    assert len(set(group.values())) > 10
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
+def test_texts_of_different_groups_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 3)
+    rows = [(1, i, 100 if i < 10 else 200 if i < 17 else i, 1) for i in range(25)] + [(2, 30, 30, 1), (2, 31, 31, 1)]
+    texts = spark.createDataFrame(rows, "component long, doc_id long, group long, n_bytes long")
+    cells = {}
+    for r in near_duplicates._block_pairs(texts).collect():
+        cells.setdefault(r.cell, []).append(r)
+    met = Counter()
+    for cell, members in cells.items():
+        for a in members:
+            met.update((a.doc_id, b.doc_id) for b in members if a.doc_id < b.doc_id and (cell.i == cell.j or a.side != b.side))
+    apart = {(a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and a[2] != b[2]}
+    assert {pair: met[pair] for pair in apart} == dict.fromkeys(apart, 1)
+    assert not {(a, b) for a, b in met if b < 10}
+
+
 def test_common_hashes_link_like_rare_ones(spark, monkeypatch):
     rows = [(i, prose(7, 120) + f" end{i}") for i in range(12)] + [(50, prose(8, 100))]
     monkeypatch.setattr(near_duplicates, "COMMON", 3)
