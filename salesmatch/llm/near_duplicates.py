@@ -125,7 +125,7 @@ def _own_blocks(texts: DataFrame) -> DataFrame:
     return placed.select("doc_id", F.col("doc_id").alias("group"), F.struct("component", "i", F.col("i").alias("j")).alias("cell"), F.lit(0).alias("side"))
 
 
-def _open_texts(texts: DataFrame, lists: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_texts(texts: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """(component, doc_id, group, n_bytes): texts of families with several blocks that may have a link to another group.
 
     Whatever such a text shares with the other one is held by two groups at least, so
@@ -134,7 +134,7 @@ def _open_texts(texts: DataFrame, lists: DataFrame, groups: DataFrame) -> DataFr
     group = F.coalesce("group", "doc_id").alias("group")
     names = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     large = texts.where("blocks > 1").join(names, "doc_id", "left").select("component", "doc_id", group, "n_bytes")
-    held = lists.where("uses > 1").select("hash", "doc_id", "n_shingles").join(large, "doc_id")
+    held = large.join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id").withColumn("hash", F.explode("sketch")).drop("sketch")
     mixed = held.groupBy("component", "hash").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     found = held.join(mixed.select("component", "hash"), ["component", "hash"]).groupBy("component", "doc_id", "group", "n_bytes")
     enough = F.count("*") * SKETCH >= SHARED * F.least(F.lit(SKETCH), F.min("n_shingles"))
@@ -233,7 +233,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return cells.join(source, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
 
     components = connected_components(links(_own_blocks(texts)))
-    left = staged(_open_texts(texts, lists, components), "open_texts")
+    left = staged(_open_texts(texts, classes, components), "open_texts")
     if not left.isEmpty():
         joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = connected_components(joined.unionAll(links(_block_pairs(left))))
