@@ -5,6 +5,7 @@ All texts, addresses and links below are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -186,6 +187,49 @@ def test_urls_get_the_longest_rule(spark):
     assert found == {u: w or (None, "allow") for u, w in zip(urls, want + [None] * 4)}
 
 
+def test_url_verdicts_equal_trying_every_rule(spark):
+    rules = [*url_filter.PAGE_RULES, ("a.com", "/en/x", "block"), ("com", "/en/", "block"), ("b.a.com", "/", "allow")]
+    hosts = ["com", "a.com", "b.a.com", "xa.com", "Example.COM", "www.example.com", "c.www.example.com", "x.net", "net", "com.org", ""]
+    paths = ["", "/", "/en", "/en/", "/en/x", "/en/xy/z", "/EN/", "/es/1?/fr/", "/fr/#a", "?/en/", "//en/"]
+    urls = [f"http://{h}{p}" for h in hosts for p in paths]
+
+    def verdict(url: str) -> tuple[str | None, str]:
+        host, path = re.fullmatch(r"http://([^/?#]*)([^?#]*).*", url).groups()
+        fits = [r for r in rules if f".{host.lower()}".endswith(f".{r[0]}") and path.startswith(r[1])]
+        best = max(fits, key=lambda r: (len(r[0] + r[1]), len(r[0]), r[2] == "block"), default=None)
+        return (best[0] + best[1], best[2]) if best else (None, "allow")
+
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r.url: (r.rule, r.verdict) for r in url_filter.judge_urls(rows, url_filter.rule_table(spark, rules)).collect()}
+    assert found == {u: verdict(u) for u in urls}
+
+
+def test_benchmark_items_equal_trying_every_place():
+    """Items with random edits, in texts of the same words; the plain version measures every part of every text."""
+    rng = random.Random(5)
+    items = [(n, prose(40 + n, 12 + 4 * n).encode().split()) for n in range(6)]
+    finder = decontaminate.ItemFinder(items, edit_share=0.15, recall=0.99)
+    hits = 0
+    for trial in range(60):
+        words = list(items[trial % 6][1])
+        for _ in range(rng.randrange(7)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = [rng.choice(WORDS).encode()] * rng.randrange(2)
+        text = prose(200 + trial, 15).encode().split() + words + prose(300 + trial, 15).encode().split()
+        want = {}
+        for number, item in items:
+            row = [0] * (len(text) + 1)
+            for i, x in enumerate(item, 1):
+                above, row = row, [i]
+                for j, y in enumerate(text, 1):
+                    row.append(min(above[j - 1] + (x != y), above[j] + 1, row[-1] + 1))
+            if min(row) <= int(0.15 * len(item)):
+                want[number] = min(row)
+        assert {n: edits for n, _, _, edits in finder.find(b" ".join(text))} == want
+        hits += len(want)
+    assert 10 < hits < 60
+
+
 def test_benchmark_items_are_found_with_small_edits(spark):
     item = prose(11, 40)
     edited = item.split()
@@ -235,6 +279,10 @@ def test_language_model_counts_and_prefers_known_order(docs):
     assert {r.train_tokens for r in found.values()} == {sum(tokens.values())}
     assert found[2].held_out and found[2].n_known == found[2].n_tokens == 301
     assert found[2].score > found[2].base_score and found[6].n_tokens == 1
+    for i, t in texts():
+        own = [*(t or "").encode().lower().split(), None]
+        plain = sum(math.log10((tokens[w] + 0.1) / (sum(tokens.values()) + 0.1 * (len(tokens) + 1))) for w in own)
+        assert found[i].base_score == pytest.approx(plain, rel=1e-9)
 
 
 def test_page_text(spark):
