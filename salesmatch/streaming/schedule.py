@@ -102,15 +102,17 @@ def replay_schedule(
     """Catch up on a stored tick table: land each period's ticks and run the schedule over them.
 
     Returns one row per run that read a tick or closed a window. All files go to
-    ``folder``, which must be new. Periods in which nothing happens are skipped.
+    ``folder``, which must be new. Periods in which nothing happens are skipped. The
+    table is divided by period once, so each run reads its own ticks and no others.
     """
     arrived = _run_after(F.col("arrived_at"), period)
     closes = F.when(on_time(ticks, length, lateness), _closing_run(length, lateness, period))
     due = ticks.select(F.explode(F.array(arrived, closes)).alias("run")).where("run is not null").distinct()
+    divided = ticks.withColumn("run", arrived).where("run is not null")
+    write_table(divided.hint("rebalance", "run"), f"{folder}/periods", ["run"])
+    periods = spark.read.schema(divided.schema).parquet(f"{folder}/periods")
     for (run_end,) in sorted(due.collect()):  # one value per period
-        begin, end = (F.timestamp_micros(F.lit(at)) for at in (run_end - duration_us(period), run_end))
-        landed = ticks.where((F.col("arrived_at") >= begin) & (F.col("arrived_at") < end))
-        write_table(landed, f"{folder}/landed", mode="append")
+        write_table(periods.where(F.col("run") == run_end).drop("run"), f"{folder}/landed", mode="append")
         run_scheduled_count(spark, f"{folder}/landed", f"{folder}/counts", f"{folder}/progress", run_end, period, length, lateness)
     spark.createDataFrame([], RUN_SCHEMA).write.mode("ignore").parquet(f"{folder}/counts/runs")
     return spark.read.schema(RUN_SCHEMA).parquet(f"{folder}/counts/runs").drop("run")
