@@ -46,6 +46,7 @@ from salesmatch.sources.ticks import read_ticks
 from salesmatch.streaming.distinct import read_distinct, run_distinct_stream
 from salesmatch.streaming.sales import read_appended, run_sales_ingest_stream
 from salesmatch.streaming.schedule import replay_schedule
+from salesmatch.streaming.sessions import end_session_stream, read_sessions, run_session_stream
 from salesmatch.streaming.ticks import (
     end_windowed_stream,
     read_windows,
@@ -448,6 +449,14 @@ def deduplicated_tick_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_distinct(spark, f"{base}/ticks")
 
 
+def tick_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the ticks and appends each burst of them once, when it is over."""
+    base = work_dir(spark, "tick_sessions_stream")
+    run_session_stream(spark, _table(folder, TICKS), f"{base}/sessions", f"{base}/checkpoint")
+    end_session_stream(spark, f"{base}/sessions", f"{base}/checkpoint")
+    return read_sessions(spark, f"{base}/sessions")
+
+
 def sales_customer_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streams customers and sales into their matches; a sale waits a week for its customer."""
     base = work_dir(spark, "sales_customer_stream")

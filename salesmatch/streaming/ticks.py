@@ -103,7 +103,8 @@ def run_windowed_stream(
 
         now = F.lit(max([t for t in (before, found.agg(F.max("clock")).first()[0]) if t is not None], default=None)).cast("long")
         windows = saved.unionAll(found).where("start is not null").groupBy("start").agg(F.sum("value").alias("value"))
-        still_open = F.coalesce(F.col("start") + wait > now, F.lit(True))
+        # After the end, open windows are in the target already.
+        still_open = F.lit(True) if ended else F.coalesce(F.col("start") + wait > now, F.lit(True))
         _append_windows(windows.where(~still_open), size, f"{target.rstrip('/')}/batch_id={batch_id}")
         clock = spark.range(1).select(F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("value"), now.alias("clock"))
         write_table(windows.where(still_open).select("start", "value", now.alias("clock")).unionAll(clock), f"{base}/open/batch_id={batch_id}")

@@ -72,7 +72,10 @@ def test_runs_append_each_window_once_when_it_closes(spark, scratch):
     for _ in range(2):
         end_windowed_stream(spark, out, cp)
         assert read_windows(spark, out).count() == 4 and _as_set(read_windows(spark, out)) == _on_time(spark, source)
-    _deliver(spark, source, _rows(200, [(5.5, 5.6)]))
+    _deliver(spark, source, _rows(200, [(0.2, 90)]))  # late, so it may come after the end
+    run_windowed_stream(spark, source, out, cp)
+    assert read_windows(spark, out).count() == 4 and _as_set(read_windows(spark, out)) == _on_time(spark, source)
+    _deliver(spark, source, _rows(300, [(5.5, 5.6)]))
     with pytest.raises(Exception, match="after its window had closed"):
         run_windowed_stream(spark, source, out, cp)
 
