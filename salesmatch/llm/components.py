@@ -15,14 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     to its smallest neighbour, then its smaller ones do. The links turn into stars
     around the smallest nodes in a logarithmic number of rounds, never exceed their
     first number, and are staged after each round. Links with a null, loops and
-    repeated links are ignored; no links give no rows.
+    repeated links are ignored; no links give no rows. The joins are merges whatever
+    the size: the links grow with the input, and a broadcast holds them on the driver.
     """
 
     def star(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         moved = both.where("b > a") if larger else both
-        linked = moved.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        linked = moved.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         if not larger:
             linked = linked.unionAll(least.select("a", F.col("m").alias("b")))
         return linked.where("a != b").distinct()

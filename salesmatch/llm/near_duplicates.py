@@ -14,6 +14,9 @@ A family too large for one block is compared in two rounds. First every block is
 compared within itself and with a few texts of the whole family, which joins near
 copies from all blocks into one group. Then only texts that may have a link to another
 group meet across blocks, and blocks of one group never meet each other.
+
+All tables here grow with the corpus, so their joins ask for a merge: a table that is
+small when packed in files would be broadcast, and unpacked on the driver.
 """
 
 from __future__ import annotations
@@ -90,7 +93,7 @@ def _candidate_links(classes: DataFrame, lists: DataFrame, percent: int) -> Data
     other = rare.select("hash", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))
     pairs = (
         rare.withColumnsRenamed({"doc_id": "a", "n_shingles": "n_a"})
-        .join(other, "hash")
+        .join(other.hint("merge"), "hash")
         .where("a < b")
         .where(_near("n_a", "n_b", percent))
         .select("a", "b")
@@ -100,16 +103,17 @@ def _candidate_links(classes: DataFrame, lists: DataFrame, percent: int) -> Data
     two = classes.select(F.col("doc_id").alias("b"), F.col("sketch").alias("s_b"))
     union = F.slice(F.sort_array(F.array_union("s_a", "s_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("s_a", "s_b"), union))
-    return pairs.join(one, "a").join(two, "b").where(shared * SKETCH >= SHARED * F.size(union)).select("a", "b")
+    return pairs.join(one.hint("merge"), "a").join(two.hint("merge"), "b").where(shared * SKETCH >= SHARED * F.size(union)).select("a", "b")
 
 
 def _common_links(lists: DataFrame) -> DataFrame:
     """Stars that gather, per common hash, the texts whose sketch is made mostly of common hashes."""
-    share = lists.groupBy("doc_id").agg(F.count_if(F.col("uses") > COMMON).alias("common"), F.count("*").alias("all"))
-    mostly = share.where(f"common * {SKETCH} >= {SHARED} * all").select("doc_id")
-    held = lists.where(f"uses > {COMMON}").join(mostly, "doc_id").select("hash", "doc_id")
+    common = F.collect_list(F.when(F.col("uses") > COMMON, F.col("hash"))).alias("common")  # at most one sketch
+    share = lists.groupBy("doc_id").agg(common, F.count("*").alias("all"))
+    mostly = share.where(f"size(common) * {SKETCH} >= {SHARED} * all")
+    held = mostly.select(F.explode("common").alias("hash"), "doc_id")
     centre = held.groupBy("hash").agg(F.min("doc_id").alias("a"))
-    return held.join(centre, "hash").select("a", F.col("doc_id").alias("b"))
+    return held.join(centre.hint("merge"), "hash").select("a", F.col("doc_id").alias("b"))
 
 
 def _block_count() -> Column:
@@ -133,10 +137,11 @@ def _open_texts(texts: DataFrame, classes: DataFrame, groups: DataFrame) -> Data
     """
     group = F.coalesce("group", "doc_id").alias("group")
     names = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    large = texts.where("blocks > 1").join(names, "doc_id", "left").select("component", "doc_id", group, "n_bytes")
-    held = large.join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id").withColumn("hash", F.explode("sketch")).drop("sketch")
+    large = texts.where("blocks > 1").join(names.hint("merge"), "doc_id", "left").select("component", "doc_id", group, "n_bytes")
+    large = staged(large.join(classes.select("doc_id", "n_shingles", "sketch").hint("merge"), "doc_id"), "large_families")
+    held = large.withColumn("hash", F.explode("sketch")).drop("sketch")
     mixed = held.groupBy("component", "hash").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    found = held.join(mixed.select("component", "hash"), ["component", "hash"]).groupBy("component", "doc_id", "group", "n_bytes")
+    found = held.join(mixed.select("component", "hash").hint("merge"), ["component", "hash"]).groupBy("component", "doc_id", "group", "n_bytes")
     enough = F.count("*") * SKETCH >= SHARED * F.least(F.lit(SKETCH), F.min("n_shingles"))
     return found.agg(enough.alias("enough")).where("enough").drop("enough")
 
@@ -148,7 +153,7 @@ def _block_pairs(texts: DataFrame) -> DataFrame:
     the smaller groups share theirs. A cell is a pair of blocks, or a shared block alone.
     """
     groups = texts.groupBy("component", "group").agg(_block_count().alias("n"))
-    texts = texts.join(groups, ["component", "group"]).withColumn("part", F.expr("if(n > 1, struct(true as own, group as id), struct(false as own, 0L as id))"))
+    texts = texts.join(groups.hint("merge"), ["component", "group"]).withColumn("part", F.expr("if(n > 1, struct(true as own, group as id), struct(false as own, 0L as id))"))
     family = Window.partitionBy("component")
     before = family.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = texts.groupBy("component", "part").agg(_block_count().alias("blocks"))
@@ -215,12 +220,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "shingle_classes",
     )
     hashes = classes.select("doc_id", "n_shingles", F.explode("sketch").alias("hash"))
-    lists = staged(hashes.join(hashes.groupBy("hash").agg(F.count("*").alias("uses")), "hash"), "sketch_lists")
+    uses = hashes.groupBy("hash").agg(F.count("*").alias("uses"))
+    lists = staged(hashes.join(uses.hint("merge"), "hash"), "sketch_lists")
     families = connected_components(_candidate_links(classes, lists, percent).unionAll(_common_links(lists)))
 
     sizes = classes.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_bytes").alias("n_bytes"))
-    texts = families.join(sizes, "node").withColumnRenamed("node", "doc_id")
-    texts = texts.join(texts.groupBy("component").agg(_block_count().alias("blocks")), "component")
+    texts = families.join(sizes.hint("merge"), "node").withColumnRenamed("node", "doc_id")
+    blocks = texts.groupBy("component").agg(_block_count().alias("blocks"))
+    texts = staged(texts.join(blocks.hint("merge"), "component"), "families")
 
     def compare(cell: pa.Table) -> pa.Table:
         at = cell["cell"][0].as_py()
@@ -230,7 +237,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pa.table({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate("ab")})
 
     def links(cells: DataFrame) -> DataFrame:
-        return cells.join(source, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
+        return cells.hint("merge").join(source, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
 
     components = connected_components(links(_own_blocks(texts)))
     left = staged(_open_texts(texts, classes, components), "open_texts")
@@ -238,8 +245,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = connected_components(joined.unionAll(links(_block_pairs(left))))
 
-    first = classes.select(*same, F.col("doc_id").alias("node")).join(components, "node", "left")
-    found = sketched.join(first, same, "left")
+    first = classes.select(*same, F.col("doc_id").alias("node")).join(components.hint("merge"), "node", "left")
+    found = sketched.join(first.hint("merge"), same, "left")
     component = F.coalesce("component", "node", "doc_id")
     return found.select(
         "doc_id",

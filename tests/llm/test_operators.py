@@ -79,6 +79,12 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_broadcast_nothing(docs):
+    """Tables that grow with the corpus stay off the driver, also where they look small."""
+    found = near_duplicates.near_duplicates(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_families_equal_all_pairs(spark, monkeypatch):
     """Near copies, a chain whose ends differ, and texts that share too little, all in one family of many blocks."""
     base, other = prose(20, 200).split(), prose(21, 200).split()
