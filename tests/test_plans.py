@@ -72,12 +72,12 @@ SKEW_CONF = {
 }
 
 
-@pytest.mark.parametrize("join", [
-    lambda f: matching.matched_sales(f.sales.accepted, f.routed),
-    lambda f: matching.orphan_sales(f.sales.accepted, f.routed),
-    lambda f: matching.with_holders(f.sales.accepted, f.routed),
+@pytest.mark.parametrize("join, method", [
+    (lambda f: matching.matched_sales(f.sales.accepted, f.routed), "SortMergeJoin"),
+    (lambda f: matching.orphan_sales(f.sales.accepted, f.routed), "ShuffledHashJoin"),
+    (lambda f: matching.with_holders(f.sales.accepted, f.routed), "SortMergeJoin"),
 ], ids=["matched", "orphans", "holders"])
-def test_hot_sale_keys_are_split_at_run_time(spark, data_dir, no_broadcasts, join):
+def test_hot_sale_keys_are_split_at_run_time(spark, data_dir, no_broadcasts, join, method):
     """Walk-in sales share one key; the join's partition for it is split.
 
     Thresholds are lowered so that the small table counts as skewed, and its
@@ -89,7 +89,7 @@ def test_hot_sale_keys_are_split_at_run_time(spark, data_dir, no_broadcasts, joi
     with settings(spark, SKEW_CONF | {PARSE_PARTITIONS: "8"}):
         df = join(Feeds.in_folder(spark, folder, validate=False))
         split = sorted(map(tuple, df.collect()))
-        assert "SortMergeJoin(skew=true)" in final_plan_of(df)
+        assert f"{method}(skew=true)" in final_plan_of(df)
     assert split == plain
 
 
