@@ -1,13 +1,14 @@
 """Removing long passages that occur earlier in the corpus, with suffix arrays.
 
-Every window of ``length`` bytes has a fingerprint: the smallest hash of the short
-substrings in it. Equal windows have equal fingerprints, and neighbouring windows
-mostly share one, so a text splits into runs of windows with one fingerprint. Runs
-whose fingerprint occurs once in the corpus cannot repeat. The others meet by
-fingerprint; a suffix array over their text sorts equal windows next to each other,
-and all but the earliest window of each group of equal ones are removed. Where too many
-different runs share a fingerprint, as at the edges of a passage that many documents
-hold, their windows meet one by one instead, each by its own hash.
+Every window of ``length`` bytes has a fingerprint: the smallest hash of the substrings
+of half its length. Equal windows have equal fingerprints, and neighbouring windows
+mostly share one, so a text splits into runs of windows with one fingerprint. Ordinary
+phrases are shorter than half a window, so they bring no texts together, however many
+the corpus holds. Runs whose fingerprint occurs once in the corpus cannot repeat. The
+others meet by fingerprint; a suffix array over their text sorts equal windows next to
+each other, and all but the earliest window of each group of equal ones are removed.
+Where too many different runs share a fingerprint, as at the edges of a passage that
+many documents hold, their windows meet one by one instead, each by its own hash.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from salesmatch.llm.blocks import block_count, corpus_counts, packed, texts, tot
 from salesmatch.llm.tables import staged, table
 from salesmatch.llm.tokens import pieces, running_hash, span_hash
 
-#: Bytes of the short substrings; a removed passage has several times this length.
-GRAM = 20
+#: Bytes of the shortest passages that can be removed.
+SHORTEST = 40
 #: Bytes of text, about, that one suffix array sorts.
 CELL_BYTES = 2 << 20
 #: Different runs with one fingerprint that are compared together; larger groups are split by window.
@@ -117,14 +118,14 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 def _runs(block: pa.Table, length: int) -> list[tuple[np.ndarray, ...]]:
     """(row, first window, windows, fingerprint, digest, periodic) of all runs of a block, in row order."""
-    found = []
+    found, gram = [], length // 2
     for first, text, offsets in pieces(texts(block)):
         if len(text) < length:
             continue
         sums = running_hash(text)
-        at = np.arange(len(text) - GRAM + 1)
-        grams = span_hash(sums, at, at + GRAM)
-        least = _sliding_min(grams, length - GRAM + 1)
+        at = np.arange(len(text) - gram + 1)
+        grams = span_hash(sums, at, at + gram)
+        least = _sliding_min(grams, length - gram + 1)
         lengths = np.diff(offsets)
         inside = np.zeros(len(text) + 1, np.int64)
         long = lengths >= length
@@ -140,7 +141,7 @@ def _runs(block: pa.Table, length: int) -> list[tuple[np.ndarray, ...]]:
         starts = np.flatnonzero(new)
         n = np.diff(np.append(starts, len(windows)))
         start, own = windows[starts], row[starts]
-        spread = n + length - GRAM
+        spread = n + length - gram
         inner = np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread) + np.repeat(start, spread)
         hits = np.add.reduceat((grams[inner] == np.repeat(value[starts], spread)).astype(np.int64), np.cumsum(spread) - spread)
         found.append((own + first, start - offsets[own], n, value[starts], span_hash(sums, start, start + n + length - 1), hits > 1))
@@ -232,8 +233,8 @@ def remove_repeats(
     left incomplete too; ``n_removed`` does not count them. ``doc_id`` must be a whole
     number or null; an empty table gives no rows.
     """
-    if length < 2 * GRAM:
-        raise ValueError(f"passages need {2 * GRAM} bytes or more")
+    if length < SHORTEST:
+        raise ValueError(f"passages need {SHORTEST} bytes or more")
     n_blocks, most = block_count(docs, text), MOST_RUNS
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     blocks = packed(source, F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))

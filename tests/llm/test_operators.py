@@ -162,6 +162,14 @@ def test_a_passage_in_many_documents_makes_no_large_group(spark, monkeypatch):
     assert max(r["count"] for r in sizes.collect()) <= 8
 
 
+def test_texts_that_share_only_a_phrase_are_not_compared(spark, monkeypatch):
+    rows = [(i, f"{prose(400 + i, 30)} in the early hours of the morning {prose(800 + i, 30)}") for i in range(40)]
+    compared, split = [], repeated_spans.split_groups
+    monkeypatch.setattr(repeated_spans, "split_groups", lambda runs, *a: compared.append(runs.count()) or split(runs, *a))
+    found = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert compared == [0] and not any(r.n_removed for r in found)
+
+
 def test_rule_counts_and_verdicts(docs):
     rows = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
     for i, t in texts():
