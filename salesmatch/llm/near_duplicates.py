@@ -121,12 +121,13 @@ def _block_count() -> Column:
 
 
 def _own_blocks(texts: DataFrame) -> DataFrame:
-    """(doc_id, group, cell, side): each text in one block of its family, and the family's centres in all of them."""
+    """(doc_id, group, cell, side, text): each text in one block of its family, and the family's centres in all of them."""
     centre = F.pmod(F.xxhash64("doc_id", F.lit("centre")), CENTRES * F.col("blocks")) == 0
     own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     at = F.explode(F.when(centre, F.expr("sequence(0, blocks - 1)")).otherwise(own)).alias("i")
-    placed = texts.select("doc_id", "component", at)
-    return placed.select("doc_id", F.col("doc_id").alias("group"), F.struct("component", "i", F.col("i").alias("j")).alias("cell"), F.lit(0).alias("side"))
+    placed = texts.select("doc_id", "component", "text", at)
+    cell = F.struct("component", "i", F.col("i").alias("j")).alias("cell")
+    return placed.select("doc_id", F.col("doc_id").alias("group"), cell, F.lit(0).alias("side"), "text")
 
 
 def _open_texts(texts: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -227,7 +228,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sizes = classes.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_bytes").alias("n_bytes"))
     texts = families.join(sizes.hint("merge"), "node").withColumnRenamed("node", "doc_id")
     blocks = texts.groupBy("component").agg(_block_count().alias("blocks"))
-    texts = staged(texts.join(blocks.hint("merge"), "component"), "families")
+    # The whole corpus is shuffled here alone; both rounds read the texts of the families.
+    texts = staged(texts.join(blocks.hint("merge"), "component").join(source.hint("merge"), "doc_id"), "families")
 
     def compare(cell: pa.Table) -> pa.Table:
         at = cell["cell"][0].as_py()
@@ -237,13 +239,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pa.table({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate("ab")})
 
     def links(cells: DataFrame) -> DataFrame:
-        return cells.hint("merge").join(source, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
+        return cells.groupBy("cell").applyInArrow(compare, "a long, b long")
 
     components = connected_components(links(_own_blocks(texts)))
     left = staged(_open_texts(texts, classes, components), "open_texts")
     if not left.isEmpty():
         joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(joined.unionAll(links(_block_pairs(left))))
+        pairs = _block_pairs(left).hint("merge").join(texts.select("doc_id", "text"), "doc_id")
+        components = connected_components(joined.unionAll(links(pairs)))
 
     first = classes.select(*same, F.col("doc_id").alias("node")).join(components.hint("merge"), "node", "left")
     found = sketched.join(first.hint("merge"), same, "left")

@@ -170,6 +170,24 @@ def test_texts_that_share_only_a_phrase_are_not_compared(spark, monkeypatch):
     assert compared == [0] and not any(r.n_removed for r in found)
 
 
+def test_near_duplicate_rounds_read_the_corpus_twice(spark, monkeypatch):
+    """Once for the sketches and once for the texts of the families, also when a family needs a second round."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
+    read, rounds, pairs = spark.sparkContext.accumulator(0), [], near_duplicates._block_pairs
+    monkeypatch.setattr(near_duplicates, "_block_pairs", lambda texts: rounds.append(1) or pairs(texts))
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, f"{prose(70, 60)} {prose(400 + i, 4)}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 40
+    assert rounds and read.value == 2 * len(rows)
+
+
 def test_rule_counts_and_verdicts(docs):
     rows = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
     for i, t in texts():
