@@ -75,7 +75,7 @@ SKEW_CONF = {
 @pytest.mark.parametrize("join, method", [
     (lambda f: matching.matched_sales(f.sales.accepted, f.routed), "SortMergeJoin"),
     (lambda f: matching.orphan_sales(f.sales.accepted, f.routed), "ShuffledHashJoin"),
-    (lambda f: matching.with_holders(f.sales.accepted, f.routed), "SortMergeJoin"),
+    (lambda f: matching.with_holders(f.sales.accepted, f.routed), "ShuffledHashJoin"),
 ], ids=["matched", "orphans", "holders"])
 def test_hot_sale_keys_are_split_at_run_time(spark, data_dir, no_broadcasts, join, method):
     """Walk-in sales share one key; the join's partition for it is split.
