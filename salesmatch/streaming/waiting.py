@@ -6,8 +6,8 @@ waiting time after the sale, so the result depends on load times alone, not on w
 feed was read first. A sale's wait is over once the customer feed has been read beyond
 it; if no customer came, the sale is then appended without one.
 
-Kept under the checkpoint, per micro-batch: the customers it brought, and the sales that
-wait after it. Every write replaces what a stopped attempt of the same batch left.
+Kept under the checkpoint, per micro-batch: the customers and sales it brought, and the
+sales that wait after it. Every write replaces what a stopped attempt of the same batch left.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from salesmatch.streaming.ticks import read_stream, run_available
 
 MATCH_SCHEMA = "feed string, sale_line_id long, customer_line_id long, region string, match_key string, matched_at timestamp"
 CUSTOMER_SCHEMA = "customer_line_id long, region string, match_key string, registered_at timestamp"
+SOLD_SCHEMA = "feed string, sale_line_id long, match_key string, sold_at timestamp, matched boolean"
 #: Waiting sales, and one row without a sale that holds how far the customer feed has been read.
-WAITING_SCHEMA = "feed string, sale_line_id long, match_key string, sold_at timestamp, matched boolean, clock timestamp"
+WAITING_SCHEMA = f"{SOLD_SCHEMA}, clock timestamp"
 
 
 def run_customer_match_stream(
@@ -63,6 +64,8 @@ def run_customer_match_stream(
         clock = max(filter(None, [saved.agg(F.max("clock")).first()[0], registrations.agg(F.max("loaded_at")).first()[0]]), default=None)
         sold = parse_sales(batch.where("feed is not null")).classify(("line_id", "loaded_at", "feed")).where("reason is null")
         sold = sold.select("feed", F.col("line_id").alias("sale_line_id"), "match_key", F.col("loaded_at").alias("sold_at"), F.lit(False).alias("matched"))
+        write_table(sold, f"{base}/sold/batch_id={batch_id}")  # lines are parsed once, the sales are read three times
+        sold = spark.read.schema(SOLD_SCHEMA).parquet(f"{base}/sold/batch_id={batch_id}")
         held = saved.where("sale_line_id is not null").drop("clock")
         in_time = F.col("registered_at") <= F.col("sold_at") + longest
         pairs = sold.join(customers, "match_key").where(in_time).unionByName(

@@ -206,6 +206,8 @@ def test_sales_wait_for_customers_who_come_later(spark, scratch):
     land("till", 2, sale.format("Kim", "22"))
     now = [("pos", 200, 100, 3), ("pos", 200, 101, 3)]
     assert run() == now
+    # Lines are parsed once, into a table that later steps read.
+    assert sorted(r.sale_line_id for r in spark.read.parquet(f"{scratch}/cp/sold").collect()) == [200, 200, 201, 202]
     land("customers", 9, "Cy, Kim, UK, Hull, Dock 3, 22")
     now = sorted([*now, ("pos", 201, 900, 10), ("till", 200, 900, 10)])
     assert run() == now
