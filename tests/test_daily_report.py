@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from salesmatch.operators.sales_figures import business_day
 from salesmatch.plans.daily_report import run_daily_report
@@ -45,6 +48,20 @@ def test_one_day_is_replaced_alone(spark, scratch):
     assert again.where("business_day IS NULL").count() == undated
 
 
+def test_a_day_is_not_spread_over_all_tasks(spark, scratch):
+    feeds = write_feeds(spark, fixtures.shop_day(), f"{scratch}/in", validate=False)
+    line = "Yildiz, 01482210, H7, tea, s{}, 3, 2.25, 0.00, GBP"
+    days = [landing(spark, [line.format(i)], f"till/a_202610{i}_1.csv", i) for i in range(10, 20)]
+    reduce(DataFrame.unionAll, days).write.parquet(f"{scratch}/tills")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # many tasks, as large tables have
+    try:
+        plan = run_daily_report(feeds, [f"{scratch}/tills"], f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [f.rsplit("/", 2)[-2] for f in plan.inputFiles()]
+    assert len(set(files)) == len(files) == 11  # ten days, and the sales without one
+
+
 def test_a_rerun_empties_a_day_whose_sales_were_withdrawn(spark, scratch):
     feeds = write_feeds(spark, fixtures.shop_day(), f"{scratch}/in", validate=False)
     line = "Yildiz, 01482210, H7, tea, s901, 3, 2.25, 0.00, GBP"
