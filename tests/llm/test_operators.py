@@ -325,6 +325,47 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in found} == {1: "A & b\none two\nthree", 2: "first", 3: "second", 4: ""}
 
 
+def test_pages_with_an_article_are_differenced_too(spark):
+    # Made-up pages: a headline outside the article, the site's slogan, and a paragraph that both articles quote.
+    page = "<div>Our slogan</div><h1>{0}</h1><article><p>quoted</p><p>text of {0}</p></article><div>Call us</div>"
+    rows = [(i, f"http://{host}/{i}", page.format(name)) for i, host, name in ((1, "a", "one"), (2, "a", "two"), (3, "b", "three"))]
+    found = html_text.extract_text(spark.createDataFrame(rows + rows[:1], "page_id int, url string, html string")).collect()
+    one = (1, "one\nquoted\ntext of one", 3)
+    assert sorted((r.page_id, r.text, r.n_shared) for r in found) == [one, one, (2, "two\nquoted\ntext of two", 3), (3, "quoted\ntext of three", 0)]
+
+
+def test_page_texts_equal_a_scan_of_all_neighbours(spark, no_broadcasts):
+    rng = random.Random(10)
+    rows = []
+    for i in range(1500):  # made-up pages of few different lines, more than one window holds
+        lines = [f"<p>{rng.choice('abcdefgh')}</p>" for _ in range(rng.randrange(1, 9))] + [f"<p>page {i}</p>"]
+        cut = rng.randrange(len(lines))
+        rows.append((i, f"http://h{rng.choice([0, 0, 0, rng.randrange(1, 300)])}/{i:04}", "".join(lines[:cut]) + rng.choice(["<div>{}</div>", "<article>{}</article>"]).format("".join(lines[cut:]))))
+    expected, ordered = {}, sorted(rows, key=lambda r: (r[1].split("/")[2], r[1]))
+    for at, (i, url, html) in enumerate(ordered):
+        near = [r for r in ordered[max(at - 1, 0) : at] + ordered[at + 1 : at + 2] if r[1].split("/")[2] == url.split("/")[2]]
+        lines, other = html_text.page_lines(html), [t for t, _ in html_text.page_lines(near[0][2])] if near else []
+        shared = html_text.common_lines([t for t, _ in lines], other)
+        alone = not near and any(main for _, main in lines)
+        expected[i] = ("\n".join(t for n, (t, main) in enumerate(lines) if main or not (alone or n in shared)), len(shared))
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string").repartition(5))
+    assert {r.page_id: (r.text, r.n_shared) for r in found.collect()} == expected
+
+
+def test_common_lines_are_a_longest_common_subsequence():
+    rng = random.Random(11)
+    for size in [12] * 200 + [600] * 2:
+        own, other = ([rng.randrange(4) for _ in range(rng.randrange(size))] for _ in range(2))
+        longest = [0] * (len(other) + 1)
+        for x in own:
+            before = longest[:]
+            for j, y in enumerate(other):
+                longest[j + 1] = before[j] + 1 if x == y else max(before[j + 1], longest[j])
+        shared = html_text.common_lines(own, other)
+        left = iter(other)
+        assert len(shared) == longest[-1] and all(own[i] in left for i in sorted(shared))
+
+
 def test_class_names_never_remove_the_article():
     text = "<p>text</p>"
     for name in ("content has-sidebar", "no-sidebar", "content-sidebar-wrap", "sidebar", "page social"):
